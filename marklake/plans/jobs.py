@@ -7,10 +7,16 @@ operators; they add no logic of their own beyond fixing report parameters.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marklake.operators import marts, reports, staging
+from marklake.functions.sql import register_sql_functions
+from marklake.operators import analytics, audits, graphs, marts, reports, staging, text_mining
+from marklake.operators import state as state_ops
+from marklake.schemas import WIPO_PENDING_CODES
 from marklake.sources.tables import Register
+from marklake.workspace import run_folder
 
 DEFAULT_TOP_N = 10
 
@@ -164,3 +170,219 @@ def cross_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_registrations(spark: SparkSession, root: str) -> DataFrame:
     return reports.cumulative_by_year(registrations(spark, root))
+
+
+# --- analytics ---------------------------------------------------------------------------
+
+SNAPSHOT_DATE = "2024-03-06"
+
+
+def owner_growth_yoy(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.owner_growth_yoy(_apps(reg), _known_parties(reg))
+
+
+def top_owners_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.top_owners_by_decade(_apps(reg), _known_parties(reg), 5)
+
+
+def owner_first_last_year(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.owner_first_last_year(_apps(reg), _known_parties(reg))
+
+
+def approx_distinct_owners_by_year(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.approx_distinct_owners_by_year(_apps(reg), _known_parties(reg))
+
+
+def owner_portfolio_by_class(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.owner_portfolio_by_class(_apps(reg), _known_parties(reg), _classes(reg))
+
+
+def owner_country_mix(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.owner_country_mix(_apps(reg), _known_parties(reg))
+
+
+def owner_province_mix(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.owner_province_mix(_apps(reg), _known_parties(reg))
+
+
+def class_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.class_share_by_decade(registrations_categories(spark, root))
+
+
+def registration_lag_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.registration_lag_by_decade(Register(spark, root).application_main)
+
+
+def registration_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.registration_lag_quantiles(Register(spark, root).application_main)
+
+
+def class_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.class_cooccurrence(Register(spark, root).cipo_classification)
+
+
+def declared_class_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.declared_class_count_mismatch(reg.application_main, reg.cipo_classification)
+
+
+def agent_workload(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.agent_workload(reg.interested_party, reg.application_main)
+
+
+def top_agents(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_agents(Register(spark, root).interested_party, 20)
+
+
+def approx_top_agents(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_top_agents(Register(spark, root).interested_party)
+
+
+def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.pending_backlog(_stg_apps(Register(spark, root)), WIPO_PENDING_CODES)
+
+
+def status_mix_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.status_mix_by_year(_stg_apps(Register(spark, root)))
+
+
+def expiring_registrations(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.expiring_registrations(Register(spark, root).application_main, SNAPSHOT_DATE)
+
+
+def opposition_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.opposition_outcomes(Register(spark, root).opposition_case)
+
+
+def oppositions_by_country_pair(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.oppositions_by_country_pair(Register(spark, root).opposition_case)
+
+
+def plaintiff_defendant_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.plaintiff_defendant_pairs(Register(spark, root).opposition_case)
+
+
+def opposition_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.opposition_rate_by_class(_classes(reg), reg.opposition_case)
+
+
+def time_to_opposition(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.time_to_opposition(reg.application_main, reg.opposition_case)
+
+
+def canonical_party_names(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return analytics.canonical_party_names(reg.interested_party, reg.opposition_case)
+
+
+def name_rule_hits(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.name_rule_hits(Register(spark, root).interested_party)
+
+
+# --- audits ------------------------------------------------------------------------------
+
+
+def key_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.key_audit(Register(spark, root).sources())
+
+
+def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    children = {name: df for name, df in reg.sources().items() if name != "application_main"}
+    return audits.orphan_audit(reg.application_main, children)
+
+
+def code_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    checks = [
+        ("application_main.wipo_status_code", reg.application_main, "wipo_status_code", reg.wipo_status_codes),
+        ("application_main.cipo_status_code", reg.application_main, "cipo_status_code", reg.cipo_status_codes),
+        ("interested_party.party_type_code", reg.interested_party, "party_type_code", reg.party_type_codes),
+        (
+            "cipo_classification.nice_classification_code",
+            reg.cipo_classification,
+            "nice_classification_code",
+            reg.nice_classification_codes,
+        ),
+    ]
+    return audits.code_coverage_audit(checks)
+
+
+def date_sanity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.date_sanity_audit(Register(spark, root).application_main, SNAPSHOT_DATE)
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audits.column_null_profile(Register(spark, root).sources())
+
+
+def conflicting_application_records(spark: SparkSession, root: str) -> DataFrame:
+    return audits.conflicting_application_records(Register(spark, root).application_main)
+
+
+# --- text, graphs and state --------------------------------------------------------------
+
+
+def mark_text_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return text_mining.mark_text_conflicts(Register(spark, root).application_main)
+
+
+def mark_word_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return text_mining.mark_word_frequency(Register(spark, root).application_main, 20)
+
+
+def similar_mark_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return text_mining.similar_mark_pairs(Register(spark, root).application_main)
+
+
+def agent_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.agent_components(Register(spark, root).interested_party)
+
+
+def party_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.party_entity_resolution(Register(spark, root).interested_party)
+
+
+def opposition_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.opposition_influence_rank(Register(spark, root).opposition_case)
+
+
+LATEST_STATE_COLUMNS = (
+    "application_number",
+    "current_status_date",
+    "cipo_status_code",
+    "filing_date",
+    "registration_date",
+    "wipo_status_code",
+    "registration_number",
+    "mark_verbal_element_text",
+)
+
+
+def latest_application_state(spark: SparkSession, root: str) -> DataFrame:
+    """Merges all application records into a keyed state table and reads it back."""
+    path = run_folder(spark, "latest_application_state") + "/application_state"
+    state = state_ops.merge_state(None, Register(spark, root).application_main)
+    state.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*LATEST_STATE_COLUMNS)
+
+
+def sql_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical names of every distinct party name, computed by SQL calling the functions."""
+    register_sql_functions(spark)
+    view = f"interested_party_{uuid.uuid4().hex}"
+    Register(spark, root).interested_party.createOrReplaceTempView(view)
+    return spark.sql(
+        f"SELECT party_name, canonical_name(party_name) AS canonical_name "
+        f"FROM (SELECT DISTINCT party_name FROM {view})"
+    )
