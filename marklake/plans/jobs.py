@@ -12,10 +12,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marklake.functions.sql import register_sql_functions
-from marklake.operators import analytics, audits, graphs, marts, reports, staging, text_mining
+from marklake.operators import analytics, audits, graphs, layout, marts, reports, staging, text_mining
 from marklake.operators import state as state_ops
-from marklake.schemas import WIPO_PENDING_CODES
-from marklake.sources.tables import Register
+from marklake.plans import pipeline
+from marklake.schemas import (
+    APPLICATION_MAIN,
+    CIPO_CLASSIFICATION,
+    DATASETS,
+    INTERESTED_PARTY,
+    OPPOSITION_CASE,
+    WIPO_PENDING_CODES,
+    Dataset,
+)
+from marklake.sources import archives as archive_ops
+from marklake.sources import delimited
+from marklake.sources.files import write_parquet
+from marklake.sources.tables import Register, table_path
+from marklake.streaming.filings import run_filing_counts
+from marklake.streaming.ingest import run_ingest_stream
 from marklake.workspace import run_folder
 
 DEFAULT_TOP_N = 10
@@ -386,3 +400,145 @@ def sql_functions(spark: SparkSession, root: str) -> DataFrame:
         f"SELECT party_name, canonical_name(party_name) AS canonical_name "
         f"FROM (SELECT DISTINCT party_name FROM {view})"
     )
+
+
+# --- ingest, layout, catalog and pipeline ------------------------------------------------
+# These jobs write: every run writes into a fresh folder under the session's checkpoint
+# folder (see marklake.workspace) and returns what it wrote, read back.
+
+# Application columns shown when a job returns the whole application table.
+APPLICATION_DISPLAY_COLUMNS = tuple(
+    c
+    for c in APPLICATION_MAIN.schema.names
+    if c
+    not in (
+        "receiving_office_country_code",
+        "receiving_office_date",
+        "assigning_office_country_code",
+        "association_category_id",
+        "ip_office_code",
+        "divisional_application_country_code",
+        "divisional_application_date",
+        "classification_term_office_country_code",
+        "classification_term_source_category",
+        "geographical_indication_kind_category_code",
+        "geographical_indication_translation_sequence_number",
+        "geographical_indication_translation_text",
+        "doubtful_case_registration_number",
+    )
+)
+
+
+def extract_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Extracts every landed archive into a raw zone; returns the stored outcome table."""
+    folder = run_folder(spark, "extract_archives")
+    archive_ops.extract_archives(Register(spark, root).landed_archives, f"{folder}/raw").write.parquet(
+        f"{folder}/status"
+    )
+    return spark.read.parquet(f"{folder}/status")
+
+
+def archive_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Extracts the archives, writes the failure file beside the raw zone and returns it."""
+    status = extract_archives(spark, root)
+    path = status.inputFiles()[0].rsplit("/status/", 1)[0] + "/archive_failures"
+    archive_ops.write_failures(archive_ops.archive_failures(status), path)
+    return spark.read.schema("archive string, error string").option("header", True).option(
+        "multiLine", True
+    ).csv(path)
+
+
+def _ingest_one(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
+    path = run_folder(spark, f"ingest_{dataset.name}") + f"/{dataset.name}"
+    write_parquet(delimited.parse_dataset(Register(spark, root).delimited_lines, dataset), path)
+    return spark.read.parquet(path)
+
+
+def ingest_application_main(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, APPLICATION_MAIN).select(*APPLICATION_DISPLAY_COLUMNS)
+
+
+def ingest_interested_party(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, INTERESTED_PARTY)
+
+
+def ingest_cipo_classification(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, CIPO_CLASSIFICATION)
+
+
+def ingest_opposition_case(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, OPPOSITION_CASE)
+
+
+def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines that do not parse cleanly, stored as a quarantine table and read back."""
+    path = run_folder(spark, "ingest_quarantine") + "/quarantine"
+    delimited.quarantine(Register(spark, root).delimited_lines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.ingest_lines(
+        spark, Register(spark, root).delimited_lines, run_folder(spark, "ingest_snapshot") + "/typed"
+    )
+
+
+def stream_ingest_delimited(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_ingest_delimited")
+    return run_ingest_stream(
+        spark, table_path(root, "delimited_lines") + "*", f"{folder}/checkpoint", f"{folder}/tables", base_path=root
+    )
+
+
+def stream_filings_counts(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_filings_counts")
+    return run_filing_counts(
+        spark, table_path(root, "application_main") + "*", f"{folder}/checkpoint", f"{folder}/result", base_path=root
+    )
+
+
+def register_external_tables(spark: SparkSession, root: str) -> DataFrame:
+    paths = {d.name: table_path(root, d.name) for d in DATASETS}
+    return pipeline.register_external_tables(spark, paths)
+
+
+def _laid_out(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
+    writer, extra = pipeline.LAYOUTS[dataset.name]
+    path = run_folder(spark, f"layout_{dataset.name}") + f"/{dataset.name}"
+    writer(Register(spark, root).table(dataset.name), path)
+    return layout.read_laid_out(spark, path, dataset.schema, extra)
+
+
+def write_applications_by_registration_year(spark: SparkSession, root: str) -> DataFrame:
+    return _laid_out(spark, root, APPLICATION_MAIN).select(*APPLICATION_DISPLAY_COLUMNS, "registration_year")
+
+
+def write_parties_by_role_range(spark: SparkSession, root: str) -> DataFrame:
+    return _laid_out(spark, root, INTERESTED_PARTY)
+
+
+def write_classifications_by_class_range(spark: SparkSession, root: str) -> DataFrame:
+    return _laid_out(spark, root, CIPO_CLASSIFICATION)
+
+
+def write_oppositions_clustered(spark: SparkSession, root: str) -> DataFrame:
+    return _laid_out(spark, root, OPPOSITION_CASE)
+
+
+def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return pipeline.publish_views(spark, reg.sources(), reg.code_tables())
+
+
+def materialize_marts(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return pipeline.materialize_marts(
+        spark, reg.sources(), reg.code_tables(), run_folder(spark, "materialize_marts") + "/marts"
+    )
+
+
+def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return pipeline.refresh_snapshot(
+        spark, reg.landed_archives, reg.code_tables(), run_folder(spark, "refresh_snapshot")
+    )
