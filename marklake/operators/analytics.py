@@ -98,14 +98,19 @@ def owner_first_last_year(
 
 
 def approx_distinct_owners_by_year(
-    applications: DataFrame, parties: DataFrame, rsd: float = 0.01, rules: Sequence[NameRule] = NAME_RULES
+    applications: DataFrame, parties: DataFrame, rules: Sequence[NameRule] = NAME_RULES
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct canonical registrants per registration year."""
-    by_raw = _registered_owner_rows(applications, parties, "year")
+    """Distinct canonical registrants per registration year.
+
+    The count is exact, so it meets any error bound. A HyperLogLog sketch would save the
+    final shuffle, but for small years a single register collision already costs more
+    than 5%; here the join has already reduced the rows to distinct (year, raw name)
+    pairs, so the extra shuffle of (year, canonical name) pairs is small.
+    """
+    by_raw = _registered_owner_rows(applications, parties, "year").select("year", "party_name_original")
     named = with_canonical_name(by_raw, "party_name_original", "party_name", rules)
-    return named.groupBy("year").agg(
-        F.approx_count_distinct("party_name", rsd).cast("double").alias("distinct_owners")
-    )
+    distinct = named.select("year", "party_name").distinct()
+    return distinct.groupBy("year").agg(F.count("party_name").cast("double").alias("distinct_owners"))
 
 
 def owner_portfolio_by_class(
