@@ -14,6 +14,7 @@ never stops the others.
 
 from __future__ import annotations
 
+import functools
 import io
 import posixpath
 import sys
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATUS_SCHEMA = "archive string, member string, bytes bigint, error string"
+_CHUNK = 8 * 1024 * 1024
 
 
 def _safe_member(name: str) -> str | None:
@@ -41,52 +43,85 @@ def _safe_member(name: str) -> str | None:
     return norm
 
 
-def _extract_one(fs, root: str, archive: str, content: bytes) -> list[tuple]:
+def _write_members(fs, root: str, zf: zipfile.ZipFile) -> list[tuple[str, int]]:
+    """Streams every member to a temporary file, then moves all into place.
+
+    Member names are checked before anything is written. If any member fails (a
+    truncated archive fails its CRC check), the temporary files written so far are
+    removed and nothing appears under their final names.
+    """
+    infos = [i for i in zf.infolist() if not i.is_dir()]
+    targets = []
+    for info in infos:
+        rel = _safe_member(info.filename)
+        if rel is None:
+            raise ValueError(f"member path leaves the output folder: {info.filename!r}")
+        targets.append((info, rel))
+    if not targets:
+        raise ValueError("archive holds no file")
+    staged = []
+    written = []
     try:
-        if not content:
-            raise ValueError("empty file")
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            infos = [i for i in zf.infolist() if not i.is_dir()]
-            targets = []
-            for info in infos:
-                rel = _safe_member(info.filename)
-                if rel is None:
-                    raise ValueError(f"member path leaves the output folder: {info.filename!r}")
-                targets.append((info, rel))
-            if not targets:
-                raise ValueError("archive holds no file")
-            payloads = [(info, rel, zf.read(info)) for info, rel in targets]
-        rows = []
-        for info, rel, data in payloads:
-            final = f"{root}/{rel}"
-            tmp = f"{root}/.{posixpath.basename(rel)}.{uuid.uuid4().hex}.tmp"
-            parent = posixpath.dirname(final)
-            if parent and parent != root:
+        for info, rel in targets:
+            parent = posixpath.dirname(f"{root}/{rel}")
+            if parent != root:
                 fs.create_dir(parent, recursive=True)
-            with fs.open_output_stream(tmp) as out:
-                out.write(data)
-            fs.move(tmp, final)
-            rows.append((archive, rel, len(data), None))
-        return rows
+            tmp = f"{parent}/.{posixpath.basename(rel)}.{uuid.uuid4().hex}.tmp"
+            written.append(tmp)
+            size = 0
+            with zf.open(info) as src, fs.open_output_stream(tmp) as out:
+                while chunk := src.read(_CHUNK):
+                    out.write(chunk)
+                    size += len(chunk)
+            staged.append((tmp, f"{root}/{rel}", rel, size))
+    except BaseException:
+        for tmp in written:
+            fs.delete_file(tmp)
+        raise
+    for tmp, final, _rel, _size in staged:
+        fs.move(tmp, final)
+    return [(rel, size) for _tmp, _final, rel, size in staged]
+
+
+def _extract_one(fs, root: str, archive: str, opener) -> list[tuple]:
+    try:
+        with opener() as handle, zipfile.ZipFile(handle) as zf:
+            return [(archive, rel, size, None) for rel, size in _write_members(fs, root, zf)]
     except Exception as exc:
-        message = f"{type(exc).__name__}: {exc}"
-        return [(archive, None, None, message)]
+        return [(archive, None, None, f"{type(exc).__name__}: {exc}")]
 
 
-def _extractor(out_dir: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
+def _from_content(content: bytes):
+    if not content:
+        raise ValueError("empty file")
+    return io.BytesIO(content)
+
+
+def _filesystem(uri: str):
+    from pyarrow import fs as pafs
+
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri
 
-        filesystem, root = pafs.FileSystem.from_uri(out_dir) if "://" in out_dir else (pafs.LocalFileSystem(), out_dir)
+
+def _extractor(out_dir: str, inline: bool):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, root = _filesystem(out_dir)
         root = root.rstrip("/")
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             rows = []
-            for archive, content in zip(batch["path"], batch["content"]):
-                rows.extend(_extract_one(filesystem, root, archive, content))
-            yield pd.DataFrame(rows, columns=["archive", "member", "bytes", "error"]).astype(
-                {"bytes": "Int64"}
-            )
+            if inline:
+                for archive, content in zip(batch["path"], batch["content"]):
+                    opener = functools.partial(_from_content, content)
+                    rows.extend(_extract_one(filesystem, root, archive, opener))
+            else:
+                for archive in batch["path"]:
+                    source_fs, source_path = _filesystem(archive)
+                    opener = functools.partial(source_fs.open_input_file, source_path)
+                    rows.extend(_extract_one(filesystem, root, archive, opener))
+            yield pd.DataFrame(rows, columns=["archive", "member", "bytes", "error"]).astype({"bytes": "Int64"})
 
     return run
 
@@ -94,10 +129,19 @@ def _extractor(out_dir: str):
 def extract_archives(archives: DataFrame, out_dir: str) -> DataFrame:
     """Extracts every archive of a (path, content) table under ``out_dir``; returns the outcomes.
 
-    The result is lazy: store it (as ``extract_and_record`` does) before using it twice,
-    so the archives are extracted once.
+    The result is lazy: store it before using it twice, so the archives are extracted once.
+    """
+    return archives.select("path", "content").mapInPandas(_extractor(out_dir, inline=True), STATUS_SCHEMA)
+
+
+def extract_archive_files(paths: DataFrame, out_dir: str) -> DataFrame:
+    """Like ``extract_archives`` for archives named by a ``path`` column and read by the tasks.
+
+    Use this for large archives: only paths travel through Spark, and each task opens its
+    archive from shared storage and streams the members out in chunks, so memory stays
+    bounded by the chunk size whatever the archive size.
     """
-    return archives.select("path", "content").mapInPandas(_extractor(out_dir), STATUS_SCHEMA)
+    return paths.select("path").mapInPandas(_extractor(out_dir, inline=False), STATUS_SCHEMA)
 
 
 def archive_failures(status: DataFrame) -> DataFrame:

@@ -122,6 +122,22 @@ def test_extract_archives(spark):
     assert {r[0] for r in failures} == {p for p, _ in cases[2:]}
 
 
+def test_extract_from_paths_matches_inline(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    good = zipped({"TM_a_2024-03-06_s001.csv": b"h\n1\n", "TM_b_2024-03-06_s001.csv": b"h\n2\n"})
+    paths = []
+    for name, data in (("good.csv.zip", good), ("bad.csv.zip", good[:40]), ("empty.csv.zip", b"")):
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(data)
+        paths.append((f"{folder}/{name}",))
+    out = f"{folder}/raw"
+    got = rows(archives.extract_archive_files(spark.createDataFrame(paths, "path string"), out))
+    members = sorted(r[1] for r in got if r[3] is None)
+    assert members == ["TM_a_2024-03-06_s001.csv", "TM_b_2024-03-06_s001.csv"]
+    assert {r[0] for r in got if r[3]} == {f"{folder}/bad.csv.zip", f"{folder}/empty.csv.zip"}
+    assert sorted(os.listdir(out)) == members
+
+
 def test_archive_jobs(spark, sf001):
     status = jobs.extract_archives(spark, sf001)
     failures = jobs.archive_failures(spark, sf001)
