@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marklake.functions.sql import register_sql_functions
-from marklake.operators import analytics, audits, graphs, layout, marts, reports, staging, text_mining
+from marklake.operators import analytics, audits, graphs, layout, marts, models, reports, staging, text_mining
 from marklake.operators import state as state_ops
 from marklake.plans import pipeline
 from marklake.schemas import (
@@ -542,3 +542,16 @@ def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.refresh_snapshot(
         spark, reg.landed_archives, reg.code_tables(), run_folder(spark, "refresh_snapshot")
     )
+
+
+# --- learned models ----------------------------------------------------------------------
+
+
+def registration_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return models.registration_outcome_model(reg.application_main, reg.cipo_classification, reg.interested_party)
+
+
+def class_suggestion_model(spark: SparkSession, root: str) -> DataFrame:
+    reg = Register(spark, root)
+    return models.class_suggestion_model(reg.application_main, reg.cipo_classification)
