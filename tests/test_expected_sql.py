@@ -1,4 +1,4 @@
-"""Every query that plain SQL can state is compared with its reference SQL run by DuckDB."""
+"""Every query that plain SQL can state is compared with its expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def duck(folder: str, sql: str) -> list[tuple]:
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("sample", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, sample, name):
+def test_matches_expected_sql(spark, request, sample, name):
     folder = request.getfixturevalue(sample)
     got = rows(getattr(jobs, name)(spark, folder))
     assert bag(got) == bag(duck(folder, SQL[name]))

@@ -1,4 +1,4 @@
-"""Brute-force checks of queries not covered by reference SQL."""
+"""Brute-force checks of queries not covered by expected-result SQL."""
 
 from __future__ import annotations
 
