@@ -79,11 +79,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def contains_folded(text: Column | str, needle: str, folded: Column | None = None) -> Column:
+    """Literal substring test after NFKC normalisation and full case folding (accents kept)."""
+    return (casefold_nfkc(_col(text)) if folded is None else folded).contains(needle)
+
+
+def matches_regex(text: Column | str, pattern: str) -> Column:
+    """Unanchored search ignoring case (Unicode), ``.`` matching anything but a line feed."""
+    return _col(text).rlike(_REGEX_FLAGS + pattern)
+
+
 def _condition(rule: NameRule, raw: Column, folded: Column) -> Column:
     if rule.kind == "substring":
-        return folded.contains(rule.pattern)
+        return contains_folded(raw, rule.pattern, folded)
     if rule.kind == "regex":
-        return raw.rlike(_REGEX_FLAGS + rule.pattern)
+        return matches_regex(raw, rule.pattern)
     raise ValueError(f"unknown rule kind: {rule.kind!r}")
 
 

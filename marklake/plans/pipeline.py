@@ -66,6 +66,30 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFr
     return _count_rows(written, "dataset")
 
 
+def ingest_files(spark: SparkSession, raw_dir: str, out_root: str) -> dict[str, DataFrame]:
+    """Converts the extract files of one snapshot under ``raw_dir`` into typed Parquet tables.
+
+    Every dataset must have at least one file before anything is written. Returns the
+    written tables, read back.
+    """
+    present = {
+        r["dataset"]
+        for r in spark.read.format("binaryFile")
+        .option("pathGlobFilter", "TM_*.csv")
+        .load(raw_dir)
+        .select(F.regexp_extract("path", "/TM_(.+)_\\d{4}-\\d{2}-\\d{2}[^/]*$", 1).alias("dataset"))
+        .distinct()
+        .collect()
+    }
+    require_all_datasets(present)
+    typed = {}
+    for ds in DATASETS:
+        path = f"{out_root}/{ds.name}"
+        write_parquet(read_delimited(spark, f"{raw_dir}/{ds.file_prefix}*.csv", ds), path)
+        typed[ds.name] = spark.read.parquet(path)
+    return typed
+
+
 def register_external_tables(spark: SparkSession, paths: Mapping[str, str], prefix: str = "external_") -> DataFrame:
     """Defines catalog tables ``<prefix><name>`` over existing Parquet files, replacing old ones.
 
@@ -184,11 +208,7 @@ def refresh_snapshot(
         .collect()
     }
     require_all_datasets(present)
-    typed = {}
-    for ds in DATASETS:
-        path = f"{work_root}/typed/{ds.name}"
-        write_parquet(read_delimited(spark, f"{raw}/{ds.file_prefix}*.csv", ds), path)
-        typed[ds.name] = spark.read.parquet(path)
+    typed = ingest_files(spark, raw, f"{work_root}/typed")
     tables = write_layouts(spark, typed, f"{work_root}/tables")
     mart_counts = materialize_marts(spark, tables, codes, f"{work_root}/marts")
     table_counts = _count_rows(tables, "table_name")
