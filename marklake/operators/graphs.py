@@ -112,13 +112,17 @@ def party_entity_resolution(interested_party: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block: int = 3
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block: int = 10
 ) -> DataFrame:
     """PageRank with dangling mass spread evenly, to its fixed point.
 
-    ``edges`` has ``src``, ``dst`` and ``weight``; nodes are all endpoints. Iterates
-    r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N), checkpointing every ``block``
-    rounds and stopping once the L1 change over a block is below ``tolerance``.
+    ``edges`` has ``src``, ``dst`` and ``weight``; nodes are all endpoints. The ranks
+    solve r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N), D being the rank held by
+    nodes without out-edges. Because teleport and dangling mass are both spread evenly, r
+    is proportional to the solution x of x(v) = (1 - d)/N + d * sum_u x(u) w(u,v)/W(u):
+    so each round is one join and one aggregation with no global sum, and x is normalised
+    once at the end. Rounds are checkpointed every ``block`` rounds, stopping once the L1
+    change over a block is below ``tolerance``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -128,35 +132,32 @@ def pagerank(
         edges.select(F.col("src").alias("node"))
         .unionByName(edges.select(F.col("dst").alias("node")))
         .distinct()
-        .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
         .checkpoint()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    teleport = F.lit((1 - damping) / n)
+    x = nodes.select("node", teleport.alias("x"))
     while True:
-        prev = ranks
+        prev = x
         for _ in range(block):
-            flow = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-                F.col("dst").alias("node")
-            ).agg(F.sum(F.col("rank") * F.col("p")).alias("__in"))
-            dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0)))
-            ranks = ranks.select("node", "dangling").join(flow, "node", "left").select(
-                "node",
-                "dangling",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("__in", F.lit(0.0)) + dangling_mass.scalar() / F.lit(n))
-                ).alias("rank"),
+            flow = (
+                links.join(x.select(F.col("node").alias("src"), "x"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("x") * F.col("p")).alias("__in"))
             )
-        ranks = ranks.checkpoint()
-        last = prev.select("node", F.col("rank").alias("__prev")).join(ranks, "node")
-        change = last.agg(F.sum(F.abs(F.col("rank") - F.col("__prev")))).first()[0]
+            x = nodes.join(flow, "node", "left").select(
+                "node", (teleport + F.lit(damping) * F.coalesce("__in", F.lit(0.0))).alias("x")
+            )
+        x = x.checkpoint()
+        change = prev.select("node", F.col("x").alias("__prev")).join(x, "node").agg(
+            F.sum(F.abs(F.col("x") - F.col("__prev")))
+        ).first()[0]
         if change is None or change < tolerance:
             break
-    return ranks.select("node", "rank")
+    total = x.select(F.sum("x"))
+    return x.select("node", (F.col("x") / total.scalar()).alias("rank"))
 
 
 def opposition_influence_rank(opposition_case: DataFrame, rules: Sequence[NameRule] = NAME_RULES) -> DataFrame:
