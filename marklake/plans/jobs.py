@@ -429,23 +429,31 @@ APPLICATION_DISPLAY_COLUMNS = tuple(
 )
 
 
-def extract_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Extracts every landed archive into a raw zone; returns the stored outcome table."""
-    folder = run_folder(spark, "extract_archives")
+def _extract_into(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Extracts the landed archives into ``folder/raw`` and stores the outcomes once."""
     archive_ops.extract_archives(Register(spark, root).landed_archives, f"{folder}/raw").write.parquet(
         f"{folder}/status"
     )
     return spark.read.parquet(f"{folder}/status")
 
 
+def extract_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Extracts every landed archive into a raw zone; returns the stored outcome table."""
+    return _extract_into(spark, root, run_folder(spark, "extract_archives"))
+
+
 def archive_failures(spark: SparkSession, root: str) -> DataFrame:
     """Extracts the archives, writes the failure file beside the raw zone and returns it."""
-    status = extract_archives(spark, root)
-    path = status.inputFiles()[0].rsplit("/status/", 1)[0] + "/archive_failures"
+    folder = run_folder(spark, "archive_failures")
+    status = _extract_into(spark, root, folder)
+    path = f"{folder}/archive_failures"
     archive_ops.write_failures(archive_ops.archive_failures(status), path)
-    return spark.read.schema("archive string, error string").option("header", True).option(
-        "multiLine", True
-    ).csv(path)
+    return (
+        spark.read.schema("archive string, error string")
+        .option("header", True)
+        .option("multiLine", True)
+        .csv(path)
+    )
 
 
 def _ingest_one(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
