@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marklake.operators.state import split_by_repetition
+
 
 KEY = "application_number"
 
@@ -127,10 +129,14 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def conflicting_application_records(application_main: DataFrame, key: str = KEY) -> DataFrame:
     """Keys carrying two or more different records (NULL equals NULL), with rows and versions.
 
-    The first aggregation groups whole records, hashing on every column, so a key repeated
-    by millions of copies still spreads over tasks; the second counts versions per key.
+    Only keys found on more than one row can conflict, so a key-only count picks them
+    first and whole records are grouped for those rows alone. That grouping hashes on every
+    column, so a key repeated by millions of copies still spreads over tasks; the second
+    aggregation counts versions per key.
     """
-    versions = application_main.groupBy(*application_main.columns).agg(F.count(F.lit(1)).alias("__n"))
+    split = split_by_repetition(application_main, key)
+    candidates = application_main if split is None else split[1]
+    versions = candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("__n"))
     per_key = versions.groupBy(key).agg(
         F.sum("__n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_versions")
     )

@@ -16,8 +16,48 @@ from pyspark.sql import functions as F
 KEY = "application_number"
 
 
+def repeated_keys(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Keys carried by more than one row, as ``__key`` (a key-only count, partially aggregated)."""
+    counts = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > 1).select("__key")
+
+
+# Most repeated keys broadcast for splitting rows map-side: 8-byte keys, so the hashed
+# relation stays in the tens of megabytes. Beyond it, callers aggregate all rows instead.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def split_by_repetition(df: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame] | None:
+    """(rows whose key is on no other row, rows whose key repeats), split map-side.
+
+    The repeated keys are counted first (a key-only job); they are broadcast only when at
+    most ``BROADCAST_KEY_LIMIT``. Returns None above that, so callers can fall back to one
+    aggregation over all rows rather than shuffling every row for a join. NULL keys
+    compare equal.
+    """
+    repeated = repeated_keys(df, key)
+    if repeated.count() > BROADCAST_KEY_LIMIT:
+        return None
+    small = F.broadcast(repeated)
+    on = df[key].eqNullSafe(small["__key"])
+    return df.join(small, on, "left_anti"), df.join(small, on, "left_semi")
+
+
 def latest_records(applications: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key, all columns of the chosen record, in the input's column order."""
+    """One row per key, all columns of the chosen record, in the input's column order.
+
+    Keys found on one row pass straight through; only the rows of repeated keys (a small
+    share of a register) go through the record-wide aggregation, when the set of repeated
+    keys is small enough to broadcast (see ``split_by_repetition``).
+    """
+    split = split_by_repetition(applications, key)
+    if split is None:
+        return _pick_latest(applications, key)
+    single, repeated = split
+    return single.unionByName(_pick_latest(repeated, key))
+
+
+def _pick_latest(applications: DataFrame, key: str) -> DataFrame:
     cols = applications.columns
     rest = [c for c in cols if c != key]
     order = F.struct(
