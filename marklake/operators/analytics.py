@@ -450,3 +450,23 @@ def name_rule_hits(interested_party: DataFrame, rules: Sequence[NameRule] = NAME
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce("n_raw_names", F.lit(0)).cast("bigint").alias("n_raw_names"),
     )
+
+
+def renewals_due_by_month(application_main: DataFrame, snapshot_date: str) -> DataFrame:
+    """Active registrations by the month their term expires, from the snapshot month on.
+
+    ``month`` is the first day of the expiry month; ``count`` counts application rows.
+    """
+    start = F.trunc(F.to_date(F.lit(snapshot_date)), "month")
+    rows = application_main.where(is_active() & (F.col("expiry_date") >= start))
+    return rows.groupBy(F.trunc("expiry_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("count")
+    )
+
+
+def filing_language_mix(application_main: DataFrame) -> DataFrame:
+    """Applications per filing year by language code, trimmed and lower-cased (NULL kept)."""
+    rows = application_main.where(F.col("filing_date").isNotNull())
+    return rows.groupBy(
+        year_of("filing_date").alias("year"), F.lower(F.trim("application_language_code")).alias("language")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("count"))

@@ -563,3 +563,11 @@ def registration_outcome_model(spark: SparkSession, root: str) -> DataFrame:
 def class_suggestion_model(spark: SparkSession, root: str) -> DataFrame:
     reg = Register(spark, root)
     return models.class_suggestion_model(reg.application_main, reg.cipo_classification)
+
+
+def renewals_due_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.renewals_due_by_month(Register(spark, root).application_main, SNAPSHOT_DATE)
+
+
+def filing_language_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.filing_language_mix(Register(spark, root).application_main)
