@@ -9,20 +9,28 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except PySparkException:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; fails if the cluster names none."""
+    context = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder every executor can reach")
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
