@@ -30,16 +30,18 @@ def app_rows(spark, folder):
     ).collect()
 
 
-def test_similar_mark_pairs_match_brute_force(spark, sf0001):
-    entries = {(r[0], fold(r[2])) for r in app_rows(spark, sf0001) if r[2] is not None}
-    entries = sorted(e for e in entries if len(e[1]) >= 5)
+def test_similar_mark_pairs_match_brute_force(spark, odd):
+    entries = {(r[0], fold(r[2])) for r in app_rows(spark, odd) if r[2] is not None}
+    by_length = {}
+    for app, text in sorted(e for e in entries if len(e[1]) >= 5):
+        by_length.setdefault(len(text), []).append((app, text))
     want = set()
-    for i, (a, ta) in enumerate(entries):
-        for b, tb in entries[i + 1:]:
-            if a != b and edit_one(ta, tb):
-                want.add((a, b, ta, tb) if a < b else (b, a, tb, ta))
-    got = set(rows(jobs.similar_mark_pairs(spark, sf0001)))
-    assert got == want
+    for length, group in by_length.items():
+        for i, (a, ta) in enumerate(group):
+            for b, tb in group[i + 1:] + by_length.get(length + 1, []):
+                if a != b and edit_one(ta, tb):
+                    want.add((a, b, ta, tb) if a < b else (b, a, tb, ta))
+    assert set(rows(jobs.similar_mark_pairs(spark, odd))) == want
 
 
 def test_mark_text_conflicts_match_brute_force(spark, odd):
