@@ -69,8 +69,8 @@ def test_column_null_profile(spark, odd):
             assert got[(ds.name, col)] == (len(data), sum(1 for r in data if r[col] is None))
 
 
-def test_party_entity_resolution(spark, sf0001):
-    parties = table(spark, sf0001, "interested_party")
+def test_party_entity_resolution(spark, odd):
+    parties = table(spark, odd, "interested_party")
     nodes = {fold(p["party_name"]) for p in parties if p["party_name"] is not None and fold(p["party_name"])}
     parent = {n: n for n in nodes}
 
@@ -101,7 +101,7 @@ def test_party_entity_resolution(spark, sf0001):
         key = min(group, key=lambda s: s.encode())
         for n in group:
             want[n] = (key, len(group))
-    got = {r[0]: (r[1], r[2]) for r in rows(jobs.party_entity_resolution(spark, sf0001))}
+    got = {r[0]: (r[1], r[2]) for r in rows(jobs.party_entity_resolution(spark, odd))}
     assert got == want
 
 
