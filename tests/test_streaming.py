@@ -10,7 +10,7 @@ from marklake.plans import jobs, pipeline
 from marklake.schemas import DATASETS
 from marklake.sources import delimited
 from marklake.streaming.filings import run_filing_counts
-from marklake.streaming.ingest import run_ingest_stream
+from marklake.streaming.ingest import read_ingested, run_ingest_stream
 
 
 def split_into_files(df, folder, parts):
@@ -44,5 +44,6 @@ def test_ingest_stream_across_restarts(spark, sf001):
     counts = dict(rows(run_ingest_stream(spark, f"{landing}/*", ckpt, tables, base_path=landing)))
     for ds in DATASETS:
         assert counts[ds.name] == delimited.parse_dataset(lines, ds).count()
+        assert bag(rows(read_ingested(spark, tables, ds.name))) == bag(rows(delimited.parse_dataset(lines, ds)))
     assert dict(rows(jobs.stream_ingest_delimited(spark, sf001))) == counts
     assert pipeline.DATASETS == DATASETS
