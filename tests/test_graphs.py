@@ -70,6 +70,26 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
-def test_opposition_rank_sums_to_one(spark, odd):
-    ranks = rows(jobs.opposition_influence_rank(spark, odd))
-    assert abs(sum(r[1] for r in ranks) - 1.0) < 1e-9
+def test_opposition_rank_matches_power_iteration(spark, odd):
+    from test_more_queries import canon
+
+    weights = {}
+    for r in spark.read.parquet(f"{odd}/opposition_case.parquet").collect():
+        p, d = canon(r["contact_name_of_plaintiff"]), canon(r["contact_name_of_defendant"])
+        if p is not None and d is not None and p != d:
+            weights[(p, d)] = weights.get((p, d), 0) + 1
+    names = sorted({a for a, _ in weights} | {b for _, b in weights})
+    idx = {n: i for i, n in enumerate(names)}
+    n = len(names)
+    m = np.zeros((n, n))
+    for (a, b), c in weights.items():
+        m[idx[b], idx[a]] += c
+    out = m.sum(axis=0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        flow = m @ np.divide(r, out, out=np.zeros(n), where=out > 0)
+        r = 0.15 / n + 0.85 * (flow + r[out == 0].sum() / n)
+    got = dict(rows(jobs.opposition_influence_rank(spark, odd)))
+    assert set(got) == set(names)
+    assert max(abs(got[k] - r[idx[k]]) / r[idx[k]] for k in names) < 1e-6
+    assert abs(sum(got.values()) - 1.0) < 1e-9
