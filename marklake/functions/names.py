@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marklake.functions.text import casefold_nfkc
+from marklake.functions.text import casefold_nfkc, is_ascii
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,13 @@ class NameRule:
     kind: str  # "substring" or "regex"
     pattern: str
     canonical: str
+    # For regex rules: a lower-case literal that every match on a pure-ASCII name contains.
+    # It lets ASCII names skip the regex with a plain substring test; None disables that.
+    ascii_literal: str | None = None
 
 
-# The default rules, in priority order: (kind, pattern, canonical company name).
+# The default rules, in priority order: (kind, pattern, canonical company name[, literal
+# every pure-ASCII regex match contains]).
 NAME_RULES: tuple[NameRule, ...] = tuple(
     NameRule(*r)
     for r in (
@@ -39,27 +43,27 @@ NAME_RULES: tuple[NameRule, ...] = tuple(
         ("substring", "canada post", "Canada Post Corporation"),
         ("substring", "loblaw", "Loblaws Inc."),
         ("substring", "molson", "Molson Canada"),
-        ("regex", "canadia.*tire", "Canadian Tire Corporation"),
+        ("regex", "canadia.*tire", "Canadian Tire Corporation", "canadia"),
         ("substring", "anheuser", "Anheuser Busch"),
         ("substring", "kellogg", "Kellogg Company"),
-        ("regex", "proctor.*gamble", "Proctor & Gamble"),
+        ("regex", "proctor.*gamble", "Proctor & Gamble", "proctor"),
         ("substring", "imperial tobacco", "Imperial Tobacco"),
-        ("regex", "rothman.*ben.*hedge", "Rothmans, Benson & Hedges Inc."),
-        ("regex", "engineers canada|canadian council of professional engineers", "Engineers Canada"),
+        ("regex", "rothman.*ben.*hedge", "Rothmans, Benson & Hedges Inc.", "rothman"),
+        ("regex", "engineers canada|canadian council of professional engineers", "Engineers Canada", "engineers"),
         ("substring", "lidl stiftung", "Lidl Stiftung & Co. KG"),
         ("substring", "royal bank of canada", "Royal Bank of Canada"),
         ("substring", "dundee corporation", "Dundee Corporation"),
-        ("regex", "lg (?:display|corp|electronics)", "LG Corporation"),
+        ("regex", "lg (?:display|corp|electronics)", "LG Corporation", "lg "),
         ("substring", "l'oreal", "L'OREAL"),
         ("substring", "unilever", "Unilever PLC"),
-        ("regex", "^apple inc", "Apple Inc."),
+        ("regex", "^apple inc", "Apple Inc.", "apple inc"),
         ("substring", "glaxo", "GSK PLC"),
-        ("regex", "^\\W*IGT", "IGT Global Solutions Corporation"),
+        ("regex", "^\\W*IGT", "IGT Global Solutions Corporation", "igt"),
         ("substring", "victoria's secret", "Victoria's Secret & Co."),
         ("substring", "spin master ltd", "Spin Master Ltd."),
         ("substring", "mercedes-benz", "Mercedes-Benz Group AG"),
         ("substring", "sherwin-williams", "The Sherwin-Williams Company"),
-        ("regex", "nestl[e|é|É]", "Nestlé S.A."),
+        ("regex", "nestl[e|é|É]", "Nestlé S.A.", "nestl"),
         ("substring", "novartis", "Novartis"),
         ("substring", "bank of nova scotia", "The Bank of Nova Scotia"),
         ("substring", "target brands", "Target Brands, Inc."),
@@ -93,7 +97,12 @@ def _condition(rule: NameRule, raw: Column, folded: Column) -> Column:
     if rule.kind == "substring":
         return contains_folded(raw, rule.pattern, folded)
     if rule.kind == "regex":
-        return matches_regex(raw, rule.pattern)
+        search = matches_regex(raw, rule.pattern)
+        if rule.ascii_literal is None:
+            return search
+        # For an ASCII name the fold is its lower case, so a missing literal rules out a
+        # match; other names always run the regex (Unicode case variants may match).
+        return (folded.contains(rule.ascii_literal) | ~is_ascii(raw)) & search
     raise ValueError(f"unknown rule kind: {rule.kind!r}")
 
 
