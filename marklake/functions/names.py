@@ -93,7 +93,7 @@ def matches_regex(text: Column | str, pattern: str) -> Column:
     return _col(text).rlike(_REGEX_FLAGS + pattern)
 
 
-def _condition(rule: NameRule, raw: Column, folded: Column) -> Column:
+def _condition(rule: NameRule, raw: Column, folded: Column, ascii_name: Column | None = None) -> Column:
     if rule.kind == "substring":
         return contains_folded(raw, rule.pattern, folded)
     if rule.kind == "regex":
@@ -102,22 +102,27 @@ def _condition(rule: NameRule, raw: Column, folded: Column) -> Column:
             return search
         # For an ASCII name the fold is its lower case, so a missing literal rules out a
         # match; other names always run the regex (Unicode case variants may match).
-        return (folded.contains(rule.ascii_literal) | ~is_ascii(raw)) & search
+        ascii_row = is_ascii(raw) if ascii_name is None else ascii_name
+        return (folded.contains(rule.ascii_literal) | ~ascii_row) & search
     raise ValueError(f"unknown rule kind: {rule.kind!r}")
 
 
 def rule_number(
-    raw: Column | str, rules: Sequence[NameRule] = NAME_RULES, folded: Column | None = None
+    raw: Column | str,
+    rules: Sequence[NameRule] = NAME_RULES,
+    folded: Column | None = None,
+    ascii_name: Column | None = None,
 ) -> Column:
     """1-based number of the first rule matching the name, NULL when none (or NULL) matches.
 
-    ``folded`` may carry an already computed ``casefold_nfkc(raw)`` to avoid folding twice.
+    ``folded`` and ``ascii_name`` may carry an already computed ``casefold_nfkc(raw)`` and
+    ``is_ascii(raw)`` so they are not recomputed for every rule.
     """
     raw_c = _col(raw)
     folded_c = casefold_nfkc(raw_c) if folded is None else folded
     expr = None
     for i, rule in enumerate(rules, start=1):
-        cond = _condition(rule, raw_c, folded_c)
+        cond = _condition(rule, raw_c, folded_c, ascii_name)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return expr.otherwise(F.lit(None).cast("int"))
 
@@ -148,11 +153,13 @@ def with_canonical_name(
     fold runs once per row rather than once per substring rule, and the 33 tests run once.
     """
     fold_tmp = f"__fold_{out_col}"
+    ascii_tmp = f"__ascii_{out_col}"
     number = rule_col or f"__rule_{out_col}"
     out = (
-        df.withColumn(fold_tmp, casefold_nfkc(raw_col))
-        .withColumn(number, rule_number(raw_col, rules, folded=F.col(fold_tmp)))
+        df.withColumn(ascii_tmp, is_ascii(raw_col))
+        .withColumn(fold_tmp, casefold_nfkc(raw_col))
+        .withColumn(number, rule_number(raw_col, rules, F.col(fold_tmp), F.col(ascii_tmp)))
         .withColumn(out_col, F.coalesce(canonical_for_rule(number, rules), F.col(raw_col)))
-        .drop(fold_tmp)
+        .drop(fold_tmp, ascii_tmp)
     )
     return out if rule_col else out.drop(number)
