@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marklake.functions.columns import computed_once
 from marklake.functions.text import casefold_nfkc, is_ascii
 
 
@@ -150,16 +151,17 @@ def with_canonical_name(
     """Adds ``out_col`` (and optionally the firing rule number) computed from ``raw_col``.
 
     The folded name and the rule number are each materialised once as columns, so the
-    fold runs once per row rather than once per substring rule, and the 33 tests run once.
+    fold runs once per row rather than once per substring rule, and the 33 tests run once
+    even when a later filter on the canonical name is pushed down (``computed_once``).
     """
     fold_tmp = f"__fold_{out_col}"
     ascii_tmp = f"__ascii_{out_col}"
     number = rule_col or f"__rule_{out_col}"
-    out = (
-        df.withColumn(ascii_tmp, is_ascii(raw_col))
-        .withColumn(fold_tmp, casefold_nfkc(raw_col))
-        .withColumn(number, rule_number(raw_col, rules, F.col(fold_tmp), F.col(ascii_tmp)))
-        .withColumn(out_col, F.coalesce(canonical_for_rule(number, rules), F.col(raw_col)))
-        .drop(fold_tmp, ascii_tmp)
+    prepared = df.withColumn(ascii_tmp, is_ascii(raw_col)).withColumn(fold_tmp, casefold_nfkc(raw_col))
+    numbered = prepared.select(
+        "*", computed_once(rule_number(raw_col, rules, F.col(fold_tmp), F.col(ascii_tmp))).alias(number)
+    )
+    out = numbered.withColumn(out_col, F.coalesce(canonical_for_rule(number, rules), F.col(raw_col))).drop(
+        fold_tmp, ascii_tmp
     )
     return out if rule_col else out.drop(number)
