@@ -7,7 +7,9 @@ past extraction is written until all four datasets have at least one good file.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,17 @@ MART_NAMES = (
 )
 
 
+def run_concurrently(writes: Mapping[str, Callable[[], None]]) -> None:
+    """Runs independent write jobs at the same time from driver threads.
+
+    Each write is its own Spark job; submitting them together lets small jobs share the
+    executors instead of running one after another. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        for future in [pool.submit(write) for write in writes.values()]:
+            future.result()
+
+
 def _count_rows(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """(label, row_count) per named DataFrame, as one lazy union of distributed counts."""
     out = None
@@ -58,11 +71,13 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFr
         .collect()
     }
     require_all_datasets(present)
-    written = {}
-    for ds in DATASETS:
-        path = f"{out_root}/{ds.name}"
-        write_parquet(delimited.parse_dataset(lines, ds), path)
-        written[ds.name] = spark.read.parquet(path)
+    run_concurrently(
+        {
+            ds.name: functools.partial(write_parquet, delimited.parse_dataset(lines, ds), f"{out_root}/{ds.name}")
+            for ds in DATASETS
+        }
+    )
+    written = {ds.name: spark.read.parquet(f"{out_root}/{ds.name}") for ds in DATASETS}
     return _count_rows(written, "dataset")
 
 
@@ -82,12 +97,15 @@ def ingest_files(spark: SparkSession, raw_dir: str, out_root: str) -> dict[str,
         .collect()
     }
     require_all_datasets(present)
-    typed = {}
-    for ds in DATASETS:
-        path = f"{out_root}/{ds.name}"
-        write_parquet(read_delimited(spark, f"{raw_dir}/{ds.file_prefix}*.csv", ds), path)
-        typed[ds.name] = spark.read.parquet(path)
-    return typed
+    run_concurrently(
+        {
+            ds.name: functools.partial(
+                write_parquet, read_delimited(spark, f"{raw_dir}/{ds.file_prefix}*.csv", ds), f"{out_root}/{ds.name}"
+            )
+            for ds in DATASETS
+        }
+    )
+    return {ds.name: spark.read.parquet(f"{out_root}/{ds.name}") for ds in DATASETS}
 
 
 def register_external_tables(spark: SparkSession, paths: Mapping[str, str], prefix: str = "external_") -> DataFrame:
@@ -156,12 +174,14 @@ def materialize_marts(
 ) -> DataFrame:
     """Rebuilds the six marts as Parquet tables under ``out_root`` (replacing old copies) and
     registers each in the catalog under its name; returns (mart_name, row_count)."""
+    marts_by_name = build_marts(sources, codes)
+    run_concurrently(
+        {name: functools.partial(write_parquet, df, f"{out_root}/{name}") for name, df in marts_by_name.items()}
+    )
     written = {}
-    for name, df in build_marts(sources, codes).items():
-        path = f"{out_root}/{name}"
-        write_parquet(df, path)
+    for name in marts_by_name:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=path, source="parquet")
+        spark.catalog.createTable(name, path=f"{out_root}/{name}", source="parquet")
         written[name] = spark.table(name)
     return _count_rows(written, "mart_name")
 
@@ -176,13 +196,13 @@ LAYOUTS = {
 
 def write_layouts(spark: SparkSession, typed: Mapping[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
     """Writes the four laid-out tables and returns them as read back (source columns only)."""
-    out = {}
-    for ds in DATASETS:
-        writer, _extra = LAYOUTS[ds.name]
-        path = f"{out_root}/{ds.name}"
-        writer(typed[ds.name], path)
-        out[ds.name] = spark.read.parquet(path).select(*ds.schema.names)
-    return out
+    run_concurrently(
+        {
+            ds.name: functools.partial(LAYOUTS[ds.name][0], typed[ds.name], f"{out_root}/{ds.name}")
+            for ds in DATASETS
+        }
+    )
+    return {ds.name: spark.read.parquet(f"{out_root}/{ds.name}").select(*ds.schema.names) for ds in DATASETS}
 
 
 def refresh_snapshot(
