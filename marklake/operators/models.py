@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marklake.functions.periods import year_of
 from marklake.operators.analytics import class_masks
 from marklake.operators.state import latest_records
+from marklake.workspace import checkpoint_root
 
 OUTCOME_CODES = ("mark_type_code", "legislation_description_code", "trademark_class_code")
 OUTCOME_NUMERIC = (
@@ -114,7 +115,10 @@ def registration_outcome_model(
 
     Returns application_number, probability_registered and predicted_outcome.
     """
-    features = outcome_features(application_main, cipo_classification, interested_party).persist()
+    checkpoint_root(application_main.sparkSession)
+    # Training makes many passes: a reliable checkpoint keeps them off the source scans and
+    # survives a lost executor.
+    features = outcome_features(application_main, cipo_classification, interested_party).checkpoint()
     model = train_outcome_model(features)
     pending = features.where(F.col("label").isNull())
     scored = model.transform(pending)
@@ -195,5 +199,6 @@ def suggest_classes(fitted: ClassModel, texts: DataFrame, k: int = 3) -> DataFra
 
 def class_suggestion_model(application_main: DataFrame, cipo_classification: DataFrame, k: int = 3) -> DataFrame:
     """Trains on applications with text and classes; suggests ``k`` classes for every text."""
-    texts = goods_texts(application_main).persist()
+    checkpoint_root(application_main.sparkSession)
+    texts = goods_texts(application_main).checkpoint()
     return suggest_classes(train_class_model(texts, class_labels(cipo_classification)), texts, k)
