@@ -64,6 +64,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFr
     All four datasets must be present before anything is written. Returns (dataset,
     row_count) read from the written tables.
     """
+    # Distinct dataset names only: a handful of short strings reach the driver.
     present = {
         r["dataset"]
         for r in lines.select(F.regexp_extract("source_file", "^TM_(.+)_\\d{4}-\\d{2}-\\d{2}", 1).alias("dataset"))
@@ -87,6 +88,7 @@ def ingest_files(spark: SparkSession, raw_dir: str, out_root: str) -> dict[str,
     Every dataset must have at least one file before anything is written. Returns the
     written tables, read back.
     """
+    # Distinct dataset names only: a handful of short strings reach the driver.
     present = {
         r["dataset"]
         for r in spark.read.format("binaryFile")
@@ -221,6 +223,7 @@ def refresh_snapshot(
     status = spark.read.parquet(status_path)
     archive_ops.write_failures(archive_ops.archive_failures(status), f"{work_root}/archive_failures")
     good = status.where(F.col("error").isNull()).select("member")
+    # Distinct dataset names only: a handful of short strings reach the driver.
     present = {
         r["dataset"]
         for r in good.select(F.regexp_extract("member", "^TM_(.+)_\\d{4}-\\d{2}-\\d{2}", 1).alias("dataset"))
