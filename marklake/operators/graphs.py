@@ -13,52 +13,33 @@ from pyspark.sql import functions as F
 
 from marklake.functions.names import NAME_RULES, NameRule, with_canonical_name
 from marklake.functions.text import fold_text
-from marklake.workspace import checkpoint_root
-
-
-def _canonical_edges(edges: DataFrame) -> DataFrame:
-    """Undirected edges as (u, v) with u > v, self loops and repeats removed."""
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-        .distinct()
-    )
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("m"))
-    out = both.join(low, "u").where(F.col("v") > F.col("u"))
-    return out.select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct()
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = e.join(low, "u").where(F.col("v") != F.col("m"))
-    spokes = spokes.select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v"))
-    return spokes.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
+from marklake.workspace import checkpoint_root, stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Labels each node with the smallest node of its connected component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``. Uses the
-    alternating large-star / small-star rounds, which converge in O(log^2 n) rounds; each
-    round groups by node and joins, never collecting a neighbourhood into one row. The
-    result has ``node`` and ``component``.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``. Each round gives a
+    node the smallest label among its neighbours and among its label's own label, so
+    labels travel along edges and jump along pointers at once. A round is one join, of two
+    stored tables so that adaptive execution can split a node with very many neighbours,
+    and one map-side combined ``min``. The result has ``node`` and ``component``.
     """
-    checkpoint_root(nodes.sparkSession)
-    e = _canonical_edges(edges).checkpoint()
+    known = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    both = known.unionByName(known.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = stored(both.distinct(), "components")
+    labels = stored(links.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("label")), "components")
+    before = None
     while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() > 0
-        changed = changed or e.join(nxt, ["u", "v"], "left_anti").limit(1).count() > 0
-        e = nxt
-        if not changed:
+        count, mark = labels.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "label"))).first()
+        if not count or mark == before:
             break
-    roots = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    labelled = nodes.select("node").distinct().join(roots, "node", "left")
-    return labelled.select("node", F.coalesce("component", "node").alias("component"))
+        before = mark
+        pointers = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+        heard = links.unionByName(pointers).join(labels.withColumnRenamed("node", "dst"), "dst")
+        labels = stored(heard.groupBy(F.col("src").alias("node")).agg(F.min("label").alias("label")), "components")
+    labelled = nodes.select("node").distinct().join(labels, "node", "left")
+    return labelled.select("node", F.coalesce("label", "node").alias("component"))
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:
