@@ -81,6 +81,13 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges, with A-Z lower-cased."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LOWER_CODES[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED) -> Words:
     """The maximal runs of ``alphabet`` bytes within each text, hashed with A-Z lower-cased."""
     inside = np.zeros(len(data) + 2, bool)
@@ -89,9 +96,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPA
     bounds[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | bounds))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | bounds))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER_CODES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
+    hashes = hash_ranges(data, starts, ends)
     texts = np.searchsorted(offsets, starts, "right") - 1
     return Words(hashes, starts, ends, texts, np.searchsorted(texts, np.arange(len(offsets))))
 
