@@ -39,7 +39,10 @@ DIGEST = [f"digest{i}" for i in range(DIGEST_WORDS)]
 
 #: Shingles that a hash-order prefix must share, as a percentage of the least overlap. More
 #: lengthens the prefixes and lets fewer documents through that only share passages.
-SHARED_PERCENT = 5
+SHARED_PERCENT = 10
+
+#: Rows of 64 bits that mark candidate ids: 2 MB at most, whatever the number of documents.
+MARK_ROWS = 1 << 18
 
 
 def _ceil_percent(percent: int, n):
@@ -146,14 +149,28 @@ def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     return stored(kept.groupBy("set_high", "set_low").agg(F.min("id").alias("id")).select("id"), JOB)
 
 
+def _texts_of(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The candidates' texts.
+
+    A broadcast bitmap of hashed ids drops most other texts where they are read, so the
+    exact join after it shuffles few of them.
+    """
+    hashed = F.xxhash64("id")
+    row, bit = F.pmod(F.shiftright(hashed, 6), F.lit(MARK_ROWS)), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    marks = stored(candidates.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("marks")), JOB)
+    marked = texts.join(F.broadcast(marks), row == F.col("row")).where(F.col("marks").bitwiseAND(bit) != 0)
+    return marked.select("id", "text").join(candidates, "id", "left_semi")
+
+
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """(id, n, shared, token): each set's prefix in rarity order, without unshared shingles."""
-    tokens = sets.select("id", "n", F.explode("tokens").alias("token"))
+    tokens = sets.select("id", F.explode("tokens").alias("token"))
     counts = stored(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1"), JOB)
     ordered = (
         tokens.join(counts, "token")
-        .groupBy("id", "n")
+        .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("ordered"))
+        .join(sets.select("id", "n"), "id")
         .withColumn("shared", F.size("ordered"))
         .where(F.col("shared") >= _least(percent, "n"))
     )
@@ -206,7 +223,7 @@ def near_duplicate_groups(
     usable = sketches.where("id is not null and n > 0")
     candidates = _candidates(usable, percent)
     sets = stored(
-        texts.join(candidates, "id", "left_semi").mapInArrow(
+        _texts_of(candidates, texts).mapInArrow(
             partial(_full_sets, size=words),
             "id bigint, n bigint, tokens array<bigint>, " + ", ".join(f"{d} bigint" for d in DIGEST),
         ),
