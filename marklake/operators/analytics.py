@@ -21,6 +21,7 @@ from marklake.functions.names import NAME_RULES, NameRule, with_canonical_name
 from marklake.functions.periods import decade_of, year_of
 from marklake.operators.marts import weighted_join_counts
 from marklake.operators.staging import active_applications, is_active, published_registrations, registrants
+from marklake.workspace import stored
 
 NICE_CODE_RANGE = (0, 45)
 
@@ -100,17 +101,16 @@ def owner_first_last_year(
 def approx_distinct_owners_by_year(
     applications: DataFrame, parties: DataFrame, rules: Sequence[NameRule] = NAME_RULES
 ) -> DataFrame:
-    """Distinct canonical registrants per registration year.
+    """Approximate number of distinct canonical registrants per registration year.
 
-    The count is exact, so it meets any error bound. A HyperLogLog sketch would save the
-    final shuffle, but for small years a single register collision already costs more
-    than 5%; here the join has already reduced the rows to distinct (year, raw name)
-    pairs, so the extra shuffle of (year, canonical name) pairs is small.
+    One HyperLogLog sketch per year is merged from the map tasks' sketches, so no names are
+    shuffled for the count. With 2^14 buckets the standard error is about 0.8%.
     """
     by_raw = _registered_owner_rows(applications, parties, "year").select("year", "party_name_original")
     named = with_canonical_name(by_raw, "party_name_original", "party_name", rules)
-    distinct = named.select("year", "party_name").distinct()
-    return distinct.groupBy("year").agg(F.count("party_name").cast("double").alias("distinct_owners"))
+    sketches = named.groupBy("year").agg(F.hll_sketch_agg("party_name", 14).alias("sketch"))
+    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double")
+    return sketches.select("year", estimate.alias("distinct_owners"))
 
 
 def owner_portfolio_by_class(
@@ -302,12 +302,12 @@ def top_agents(interested_party: DataFrame, k: int = 20) -> DataFrame:
 def approx_top_agents(interested_party: DataFrame, share: float = 0.005) -> DataFrame:
     """Agents on more than ``share`` of the party rows that carry an agent, with their row count.
 
-    Counting per agent is a single scan with map-side partial aggregation, so it is as
-    cheap as a sketch while exact; the total T is a scalar subquery of the same scan.
+    One scan counts rows per agent, combined on the map side. The total is the sum of those
+    counts.
     """
     rows = interested_party.where(F.col("agent_number").isNotNull())
-    counts = rows.groupBy("agent_number").agg(F.count(F.lit(1)).alias("n"))
-    total = rows.select(F.count(F.lit(1)))
+    counts = stored(rows.groupBy("agent_number").agg(F.count(F.lit(1)).alias("n")), "approx_top_agents")
+    total = counts.select(F.sum("n"))
     return counts.where(F.col("n") > F.lit(share) * total.scalar()).select(
         "agent_number", F.col("n").cast("double").alias("estimated_rows")
     )

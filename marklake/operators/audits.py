@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marklake.operators.state import split_by_repetition
 
 
 KEY = "application_number"
@@ -129,16 +128,15 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def conflicting_application_records(application_main: DataFrame, key: str = KEY) -> DataFrame:
     """Keys carrying two or more different records (NULL equals NULL), with rows and versions.
 
-    Only keys found on more than one row can conflict, so a key-only count picks them
-    first and whole records are grouped for those rows alone. That grouping hashes on every
-    column, so a key repeated by millions of copies still spreads over tasks; the second
-    aggregation counts versions per key.
+    Records are compared by two 64-bit hashes over all columns, so only those and the key
+    are shuffled. Copies are counted on the map side first, which keeps a key with millions
+    of them small.
     """
-    split = split_by_repetition(application_main, key)
-    candidates = application_main if split is None else split[1]
-    versions = candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("__n"))
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    values = [*application_main.columns, *[F.col(c).isNull() for c in application_main.columns]]
+    hashed = application_main.select(key, F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit(1), *values).alias("h2"))
+    versions = hashed.groupBy(key, "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(key).agg(
-        F.sum("__n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_versions")
+        F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_versions")
     )
     return per_key.where(F.col("n_versions") >= 2)
-

@@ -43,15 +43,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:
-    """Adds ``component_size``: nodes sharing the component (aggregated, then joined back)."""
+    """Adds ``component_size``: nodes sharing the component.
+
+    Both sides of the join are stored, so a giant component is split over tasks.
+    """
+    components = stored(components, "components")
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
-    return components.join(sizes, "component")
+    return components.join(stored(sizes, "components"), "component")
 
 
 def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """Links every member of a group to the group's smallest member: connectivity of a
-    clique in (members - 1) edges, without enumerating pairs."""
-    low = memberships.groupBy(group_col).agg(F.min(node_col).alias("__hub"))
+    clique in (members - 1) edges, without enumerating pairs. Both sides of the join are
+    stored, so a group with very many members is split over tasks."""
+    memberships = stored(memberships, "star_edges")
+    low = stored(memberships.groupBy(group_col).agg(F.min(node_col).alias("__hub")), "star_edges")
     return (
         memberships.join(low, group_col)
         .where(F.col(node_col) != F.col("__hub"))
@@ -93,7 +99,7 @@ def party_entity_resolution(interested_party: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block: int = 10
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block: int = 10, salt_links: int = 100_000
 ) -> DataFrame:
     """PageRank with dangling mass spread evenly, to its fixed point.
 
@@ -104,32 +110,35 @@ def pagerank(
     so each round is one join and one aggregation with no global sum, and x is normalised
     once at the end. Rounds are checkpointed every ``block`` rounds, stopping once the L1
     change over a block is below ``tolerance``.
+
+    The links of one node are dealt over a salt for every ``salt_links`` of them, and its
+    rank is repeated for each, so no task gets all links of a node with very many.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("__w"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__w")).alias("p")).checkpoint()
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .unionByName(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .checkpoint()
-    )
+    edges = stored(edges, "pagerank")
+    salts = F.ceil(F.count(F.lit(1)) / salt_links).cast("int").alias("salts")
+    out_w = stored(edges.groupBy("src").agg(F.sum("weight").alias("__w"), salts), "pagerank")
+    salt = F.pmod(F.xxhash64("dst"), "salts").cast("int").alias("salt")
+    links = edges.join(out_w, "src").select("src", salt, "dst", (F.col("weight") / F.col("__w")).alias("p")).checkpoint()
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    nodes = nodes.join(out_w.select(F.col("src").alias("node"), "salts"), "node", "left").fillna(1, ["salts"]).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     teleport = F.lit((1 - damping) / n)
-    x = nodes.select("node", teleport.alias("x"))
+    x = nodes.select("node", "salts", teleport.alias("x"))
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     while True:
         prev = x
         for _ in range(block):
             flow = (
-                links.join(x.select(F.col("node").alias("src"), "x"), "src")
+                links.join(x.select(F.col("node").alias("src"), "x", each_salt), ["src", "salt"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("x") * F.col("p")).alias("__in"))
             )
             x = nodes.join(flow, "node", "left").select(
-                "node", (teleport + F.lit(damping) * F.coalesce("__in", F.lit(0.0))).alias("x")
+                "node", "salts", (teleport + F.lit(damping) * F.coalesce("__in", F.lit(0.0))).alias("x")
             )
         x = x.checkpoint()
         change = prev.select("node", F.col("x").alias("__prev")).join(x, "node").agg(

@@ -34,10 +34,13 @@ def write_partitioned(
     )
 
 
-def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
-    """Replaces the table at ``path`` unpartitioned, with files holding sorted key ranges."""
+def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], ties: Sequence[str] = ()) -> None:
+    """Replaces the table at ``path`` unpartitioned, with files holding sorted key ranges.
+
+    ``ties`` are further columns by which rows of one frequent key are spread over files.
+    """
     df.sparkSession.conf.set("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
-    laid = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    laid = df.repartitionByRange(*cluster_by, *ties).sortWithinPartitions(*cluster_by)
     laid.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
 
 
@@ -72,4 +75,4 @@ def classifications_by_class_range(cipo_classification: DataFrame, path: str) ->
 
 def oppositions_clustered(opposition_case: DataFrame, path: str) -> None:
     """Oppositions unpartitioned, files ordered by the raw plaintiff_name (NULLs together)."""
-    write_clustered(opposition_case, path, ["plaintiff_name"])
+    write_clustered(opposition_case, path, ["plaintiff_name"], ["application_number", "opposition_case_number"])

@@ -110,7 +110,30 @@ def trademark_owners(
     return canonical_counts(by_raw, "party_name_original", "count", "party_name", rules)
 
 
-def plaintiffs(opposition_case: DataFrame, rules: Sequence[NameRule] = NAME_RULES) -> DataFrame:
-    """Opposition rows by the canonical name of the plaintiff's contact, with no filter."""
-    by_raw = opposition_case.groupBy("contact_name_of_plaintiff").agg(F.count(F.lit(1)).alias("count"))
-    return canonical_counts(by_raw, "contact_name_of_plaintiff", "count", "plaintiff_name", rules)
+def plaintiffs(
+    opposition_case: DataFrame, rules: Sequence[NameRule] = NAME_RULES, name_column: str = "contact_name_of_plaintiff"
+) -> DataFrame:
+    """Opposition rows by the plaintiff's canonical name, with no filter.
+
+    The name is that of the plaintiff's contact unless ``name_column`` names another column.
+    """
+    by_raw = opposition_case.groupBy(F.col(name_column).alias("raw_name")).agg(F.count(F.lit(1)).alias("count"))
+    return canonical_counts(by_raw, "raw_name", "count", "plaintiff_name", rules)
+
+
+PLAINTIFF_NAMES = {
+    "by_contact": "contact_name_of_plaintiff",
+    "by_plaintiff": "plaintiff_name",
+    "by_legal": "plaintiff_legal_name",
+}
+
+
+def plaintiffs_by_name_column(opposition_case: DataFrame, rules: Sequence[NameRule] = NAME_RULES) -> DataFrame:
+    """Opposition rows per canonical name under each of the three plaintiff name columns."""
+    parts = None
+    for column, source in PLAINTIFF_NAMES.items():
+        mart = plaintiffs(opposition_case, rules, source)
+        counts = [(F.col("count") if c == column else F.lit(0)).cast("bigint").alias(c) for c in PLAINTIFF_NAMES]
+        part = mart.select(F.col("plaintiff_name").alias("name"), *counts)
+        parts = part if parts is None else parts.unionByName(part)
+    return parts.groupBy("name").agg(*[F.sum(c).alias(c) for c in PLAINTIFF_NAMES])

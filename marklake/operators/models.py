@@ -15,15 +15,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, OneHotEncoder, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marklake.functions.periods import year_of
 from marklake.operators.analytics import class_masks
 from marklake.operators.state import latest_records
-from marklake.workspace import checkpoint_root
+from marklake.schemas import WIPO_PENDING_CODES
+from marklake.workspace import checkpoint_root, stored
 
 OUTCOME_CODES = ("mark_type_code", "legislation_description_code", "trademark_class_code")
 OUTCOME_NUMERIC = (
@@ -49,7 +50,8 @@ def outcome_features(
     """One row per application: filing-time features and the outcome label (NULL while pending).
 
     Label 1.0 = registered (a registration date), 0.0 = abandoned (an abandonment date and
-    no registration). Status codes and later life-cycle dates are never features.
+    no registration). ``pending`` tells applications still in examination from closed ones
+    without dates. Status codes and later life-cycle dates are never features.
     """
     apps = latest_records(application_main)
     classes = class_masks(cipo_classification).select(
@@ -72,6 +74,7 @@ def outcome_features(
 
     base = apps.select(
         "application_number",
+        F.coalesce(F.col("wipo_status_code").isin(*WIPO_PENDING_CODES), F.lit(False)).alias("pending"),
         F.coalesce(year_of("filing_date").cast("double"), F.lit(0.0)).alias("filing_year"),
         F.coalesce(F.month("filing_date").cast("double"), F.lit(0.0)).alias("filing_month"),
         F.coalesce((F.lower(F.trim("application_language_code")) == "fr").cast("double"), F.lit(0.0)).alias("french"),
@@ -120,7 +123,7 @@ def registration_outcome_model(
     # survives a lost executor.
     features = outcome_features(application_main, cipo_classification, interested_party).checkpoint()
     model = train_outcome_model(features)
-    pending = features.where(F.col("label").isNull())
+    pending = features.where(F.col("label").isNull() & F.col("pending"))
     scored = model.transform(pending)
     return scored.select(
         "application_number",
@@ -202,3 +205,76 @@ def class_suggestion_model(application_main: DataFrame, cipo_classification: Dat
     checkpoint_root(application_main.sparkSession)
     texts = goods_texts(application_main).checkpoint()
     return suggest_classes(train_class_model(texts, class_labels(cipo_classification)), texts, k)
+
+
+def examined_features() -> Pipeline:
+    """Filing attributes, the applicant's agent and the goods text of an examined application."""
+    categories = ["month", "year", "mark_type_code", "language", "used", "foreign", "agent", "n_classes"]
+    return Pipeline(
+        stages=[
+            FeatureHasher(inputCols=categories, outputCol="attributes", categoricalCols=categories, numFeatures=1 << 12),
+            RegexTokenizer(inputCol="goods", outputCol="tokens", pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
+            HashingTF(inputCol="tokens", outputCol="terms", numFeatures=1 << 12, binary=True),
+            FeatureHasher(inputCols=["class_1", "class_2", "class_3"], outputCol="classes", numFeatures=1 << 8),
+            VectorAssembler(inputCols=["attributes", "terms", "classes"], outputCol="features"),
+            LogisticRegression(labelCol="label", maxIter=40, regParam=0.02),
+        ]
+    )
+
+
+def outcome_backtest(examined: DataFrame, split_day: str, folder: str) -> DataFrame:
+    """Probability of registration of applications decided from ``split_day`` on.
+
+    The model learns from earlier decisions only and is stored under ``folder``. Missing
+    attributes are a value of their own.
+    """
+
+    def text(value: Column | str) -> Column:
+        return F.coalesce((F.col(value) if isinstance(value, str) else value).cast("string"), F.lit("none"))
+
+    rows = examined.where(F.col("decision_date").isNotNull() & F.col("wipo_status_code").isNotNull()).select(
+        "application_number",
+        "decision_date",
+        (F.col("wipo_status_code") == 7).cast("double").alias("label"),
+        text(F.month("filing_date")).alias("month"),
+        text(F.year("filing_date")).alias("year"),
+        text("mark_type_code").alias("mark_type_code"),
+        text(F.lower(F.trim("application_language_code"))).alias("language"),
+        text("used_in_canada_indicator").alias("used"),
+        text("foreign_application_indicator").alias("foreign"),
+        text(F.col("agent_number").isNotNull()).alias("agent"),
+        text(F.size("nice_classification_codes")).alias("n_classes"),
+        *[text(F.get("nice_classification_codes", F.lit(i))).alias(f"class_{i + 1}") for i in range(3)],
+        F.coalesce("goods_text", F.lit("")).alias("goods"),
+    )
+    rows = stored(rows, "outcome_backtest")
+    day = F.lit(split_day).cast("date")
+    model = examined_features().fit(rows.where(F.col("decision_date") < day))
+    model.write().save(f"{folder}/model")
+    scored = model.transform(rows.where(F.col("decision_date") >= day))
+    return scored.select(
+        "application_number", (F.col("label") == 1).alias("registered"), vector_to_array("probability")[1].alias("probability")
+    )
+
+
+def class_suggestion_backtest(examined: DataFrame, split_day: str, folder: str, k: int = 3) -> DataFrame:
+    """The ``k`` likeliest classes of applications filed from ``split_day`` on, from their goods text.
+
+    The model learns from earlier filings only and is stored under ``folder``.
+    """
+    rows = stored(examined.where(F.col("filing_date").isNotNull() & F.col("goods_text").isNotNull()), "class_suggestion_backtest")
+    day = F.lit(split_day).cast("date")
+    known = rows.where(F.col("filing_date") < day)
+    examples = known.select("goods_text", F.explode("nice_classification_codes").alias("code")).where("code is not null")
+    tokens = RegexTokenizer(inputCol="goods_text", outputCol="tokens", pattern="[^\\p{L}\\p{N}]+", toLowercase=True)
+    terms = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 13)
+    stages = [tokens, terms, LogisticRegression(labelCol="label", regParam=0.01, maxIter=40)]
+    model = Pipeline(stages=stages).fit(examples.withColumn("label", F.col("code").cast("double")))
+    model.write().save(f"{folder}/model")
+
+    # At most 46 distinct classes: a bounded list, collected once.
+    seen = sorted(r["code"] for r in examples.select("code").distinct().collect())
+    chances = [F.struct((-vector_to_array("probability")[code]).alias("less"), F.lit(code).cast("tinyint").alias("code")) for code in seen]
+    best = F.slice(F.array_sort(F.array(*chances)), 1, k)["code"]
+    scored = model.transform(rows.where(F.col("filing_date") >= day))
+    return scored.select("application_number", best.alias("suggested"), F.col("nice_classification_codes").alias("actual"))

@@ -8,7 +8,7 @@ sqrt(2T), which bounds that histogram whatever the number of names.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,6 +134,43 @@ def cross_filter(
     return rows.groupBy(by).agg(F.sum("count").cast("bigint").alias("count"))
 
 
+MART_MEMBERS = {
+    "filings": "decade",
+    "registrations": "decade",
+    "filings_categories": "nice_classification_description",
+    "registrations_categories": "nice_classification_description",
+    "trademark_owners": "party_name",
+    "plaintiffs": "plaintiff_name",
+}
+
+
+def cross_filter_marts(
+    marts: Mapping[str, DataFrame],
+    nice_classification_codes: DataFrame,
+    decades: Sequence[int] = (),
+    class_codes: Sequence[int] = (),
+    names: Sequence[str] = (),
+) -> DataFrame:
+    """One selection applied to every mart that has such a column, each totalled by its member.
+
+    An empty selection filters nothing. Returns (mart, member, count).
+    """
+    wanted = nice_classification_codes.where(F.col("nice_classification_code").isin(list(class_codes)))
+    out = None
+    for name, mart in marts.items():
+        member = MART_MEMBERS[name]
+        if decades and "decade" in mart.columns:
+            mart = mart.where(F.col("decade").isin(list(decades)))
+        if class_codes and "nice_classification_description" in mart.columns:
+            mart = mart.join(wanted, "nice_classification_description", "left_semi")
+        if names and member in ("party_name", "plaintiff_name"):
+            mart = mart.where(F.col(member).isin(list(names)))
+        part = mart.groupBy(F.col(member).cast("string").alias("member")).agg(F.sum("count").cast("bigint").alias("count"))
+        part = part.select(F.lit(name).alias("mart"), "member", "count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def cumulative_by_year(mart: DataFrame) -> DataFrame:
     """Running total of a yearly mart from its earliest year on.
 

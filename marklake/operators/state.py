@@ -1,8 +1,7 @@
 """Keyed state of applications: one current record per application number.
 
-Repeated records of an application (exact copies, or amendments with a later status
-date) collapse to one row, chosen by the latest current_status_date (NULL earliest), then
-the highest cipo_status_code (NULL lowest). The choice is an aggregate ``max`` over a
+Records of an application rank by the latest current_status_date (NULL earliest), then the
+highest cipo_status_code (NULL lowest). The first of them is an aggregate ``max`` over a
 struct that leads with those two keys, so it runs with map-side partial aggregation: an
 application number repeated millions of times is reduced on every map task before the
 shuffle instead of being sorted in one window partition.
@@ -10,68 +9,49 @@ shuffle instead of being sorted in one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY = "application_number"
-
-
-def repeated_keys(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Keys carried by more than one row, as ``__key`` (a key-only count, partially aggregated)."""
-    counts = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") > 1).select("__key")
-
-
-# Most repeated keys broadcast for splitting rows map-side: 8-byte keys, so the hashed
-# relation stays in the tens of megabytes. Beyond it, callers aggregate all rows instead.
-BROADCAST_KEY_LIMIT = 2_000_000
+from marklake.sources.versions import VersionedTable
+from marklake.workspace import stored
 
+KEY = "application_number"
 
-def split_by_repetition(df: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame] | None:
-    """(rows whose key is on no other row, rows whose key repeats), split map-side.
 
-    The repeated keys are counted first (a key-only job); they are broadcast only when at
-    most ``BROADCAST_KEY_LIMIT``. Returns None above that, so callers can fall back to one
-    aggregation over all rows rather than shuffling every row for a join. NULL keys
-    compare equal.
-    """
-    repeated = repeated_keys(df, key)
-    if repeated.count() > BROADCAST_KEY_LIMIT:
-        return None
-    small = F.broadcast(repeated)
-    on = df[key].eqNullSafe(small["__key"])
-    return df.join(small, on, "left_anti"), df.join(small, on, "left_semi")
+def record_rank(prefix: str = "") -> Column:
+    """What records of one application are compared by, ascending."""
+    date, code = F.col(f"{prefix}current_status_date"), F.col(f"{prefix}cipo_status_code")
+    return F.struct(
+        date.isNotNull().alias("has_date"), date.alias("date"), code.isNotNull().alias("has_code"), code.alias("code")
+    )
 
 
 def latest_records(applications: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key, all columns of the chosen record, in the input's column order.
-
-    Keys found on one row pass straight through; only the rows of repeated keys (a small
-    share of a register) go through the record-wide aggregation, when the set of repeated
-    keys is small enough to broadcast (see ``split_by_repetition``).
-    """
-    split = split_by_repetition(applications, key)
-    if split is None:
-        return _pick_latest(applications, key)
-    single, repeated = split
-    return single.unionByName(_pick_latest(repeated, key))
+    """One row per key, all columns of the chosen record, in the input's column order."""
+    rest = [c for c in applications.columns if c != key]
+    record = F.struct(record_rank().alias("__rank"), *rest)
+    picked = applications.groupBy(key).agg(F.max(record).alias("__pick"))
+    return picked.select(*[key if c == key else F.col(f"__pick.`{c}`").alias(c) for c in applications.columns])
 
 
-def _pick_latest(applications: DataFrame, key: str) -> DataFrame:
-    cols = applications.columns
-    rest = [c for c in cols if c != key]
-    order = F.struct(
-        F.col("current_status_date").isNotNull().alias("__has_date"),
-        F.col("current_status_date").alias("__date"),
-        F.col("cipo_status_code").isNotNull().alias("__has_code"),
-        F.col("cipo_status_code").alias("__code"),
-        *[F.col(c).alias(c) for c in rest],
-    )
-    picked = applications.groupBy(key).agg(F.max(order).alias("__pick"))
-    return picked.select(key, *[F.col(f"__pick.{c}").alias(c) for c in rest]).select(*cols)
-
+def merge_into_state(state: VersionedTable, updates: DataFrame, key: str = KEY) -> DataFrame:
+    """Upserts a batch of records into a stored state table with one row per key.
 
-def merge_state(state: DataFrame | None, updates: DataFrame, key: str = KEY) -> DataFrame:
-    """Upserts ``updates`` into a keyed state table: the result holds one row per key."""
-    merged = updates if state is None else state.unionByName(updates)
-    return latest_records(merged, key)
+    A stored record gives way to the batch's best one unless it ranks higher. Late, older
+    records therefore change nothing, and keys missing from the batch stay. Returns the
+    state afterwards with ``action``: 'inserted', 'replaced' or 'kept'.
+    """
+    new = latest_records(updates, key)
+    old = state.read()
+    if old is None:
+        old = new.limit(0)
+    here = F.lit(True)
+    sides = [old.withColumn("__here", here).alias("old"), new.withColumn("__here", here).alias("new")]
+    joined = sides[0].join(sides[1], F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")), "full_outer")
+    newer = F.col("new.__here") & (F.col("old.__here").isNull() | (record_rank("new.") >= record_rank("old.")))
+    action = F.when(~F.coalesce(newer, F.lit(False)), "kept").when(F.col("old.__here").isNull(), "inserted").otherwise("replaced")
+    take_new = action != "kept"
+    columns = [F.when(take_new, F.col(f"new.`{c}`")).otherwise(F.col(f"old.`{c}`")).alias(c) for c in updates.columns]
+    merged = stored(joined.select(*columns, action.alias("action")), "state")
+    state.replace(merged.drop("action"))
+    return merged

@@ -10,9 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marklake.functions.sql import register_sql_functions
-from marklake.operators import analytics, audits, graphs, layout, marts, models, reports, staging, text_mining
+from marklake.operators import analytics, audits, graphs, layout, marts, models, releases, reports, staging, text_mining
 from marklake.operators import state as state_ops
 from marklake.plans import pipeline
 from marklake.schemas import (
@@ -28,6 +29,7 @@ from marklake.sources import archives as archive_ops
 from marklake.sources import delimited
 from marklake.sources.files import write_parquet
 from marklake.sources.tables import Register, table_path
+from marklake.sources.versions import VersionedTable
 from marklake.streaming.filings import run_filing_counts
 from marklake.streaming.ingest import run_ingest_stream
 from marklake.workspace import run_folder
@@ -385,10 +387,17 @@ LATEST_STATE_COLUMNS = (
 
 def latest_application_state(spark: SparkSession, root: str) -> DataFrame:
     """Merges all application records into a keyed state table and reads it back."""
-    path = run_folder(spark, "latest_application_state") + "/application_state"
-    state = state_ops.merge_state(None, Register(spark, root).application_main)
-    state.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*LATEST_STATE_COLUMNS)
+    state = VersionedTable(spark, run_folder(spark, "latest_application_state"))
+    state_ops.merge_into_state(state, Register(spark, root).application_main)
+    return state.read().select(*LATEST_STATE_COLUMNS)
+
+
+def merge_next_release(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the next release's records into the stored state of the current one."""
+    state = VersionedTable(spark, run_folder(spark, "merge_next_release"))
+    state_ops.merge_into_state(state, Register(spark, root).application_main)
+    merged = state_ops.merge_into_state(state, Register(spark, root).table("next_application_main"))
+    return merged.select("application_number", "action", *LATEST_STATE_COLUMNS[1:])
 
 
 def sql_functions(spark: SparkSession, root: str) -> DataFrame:
@@ -552,6 +561,13 @@ def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def roll_to_next_release(spark: SparkSession, root: str) -> DataFrame:
+    """Takes the release of March 2024 and then that of June 2024 into the same tables."""
+    reg = Register(spark, root)
+    releases = {"2024-03-06": reg.landed_archives, "2024-06-05": reg.table("next_landed_archives")}
+    return pipeline.roll_to_next_release(spark, releases, reg.code_tables(), run_folder(spark, "roll_to_next_release"))
+
+
 # --- learned models ----------------------------------------------------------------------
 
 
@@ -571,3 +587,72 @@ def renewals_due_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def filing_language_mix(spark: SparkSession, root: str) -> DataFrame:
     return analytics.filing_language_mix(Register(spark, root).application_main)
+
+
+# --- releases ----------------------------------------------------------------------------
+
+
+def _two_releases(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    reg = Register(spark, root)
+    return reg.application_main, reg.table("next_application_main")
+
+
+def application_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every application's successive statuses over both releases."""
+    return releases.application_status_history(*_two_releases(spark, root))
+
+
+def release_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in each application from one release to the next, column by column."""
+    return releases.release_changes(*_two_releases(spark, root))
+
+
+def update_period_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Stores both yearly marts of one release and brings them up to the next."""
+    folder, out = run_folder(spark, "update_period_marts"), None
+    for name, build in (("filings", marts.filings), ("registrations", marts.registrations)):
+        mart = releases.YearlyMart(spark, f"{folder}/{name}")
+        for release in _two_releases(spark, root):
+            changes = mart.update(build(staging.application_rows(release)))
+        part = changes.select(F.lit(name).alias("mart"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def watch_new_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Newly filed applications whose mark text resembles that of an active registration."""
+    return text_mining.watch_new_filings(*_two_releases(spark, root))
+
+
+def publish_named_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The four laid-out tables under their own names in the catalog, counted by partition."""
+    return pipeline.publish_named_tables(spark, Register(spark, root).sources(), run_folder(spark, "publish_named_tables"))
+
+
+def cross_filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """All six marts under one selection of decades, classes and names."""
+    reg = Register(spark, root)
+    return reports.cross_filter_marts(
+        pipeline.build_marts(reg.sources(), reg.code_tables()),
+        reg.nice_classification_codes,
+        decades=(1990, 2000),
+        class_codes=(9, 35, 42),
+        names=("Molson Canada", "Canadian Tire Corporation", "Unilever PLC"),
+    )
+
+
+def plaintiffs_by_name_column(spark: SparkSession, root: str) -> DataFrame:
+    """The plaintiff ranking under each of the three name columns."""
+    return marts.plaintiffs_by_name_column(Register(spark, root).opposition_case)
+
+
+def outcome_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Registration outcomes from 2020 on, predicted from earlier decisions."""
+    rows = Register(spark, root).table("examined_applications")
+    return models.outcome_backtest(rows, "2020-01-01", run_folder(spark, "outcome_backtest"))
+
+
+def class_suggestion_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Nice classes of filings from 2018 on, suggested from earlier ones."""
+    rows = Register(spark, root).table("examined_applications")
+    return models.class_suggestion_backtest(rows, "2018-01-01", run_folder(spark, "class_suggestion_backtest"))

@@ -18,7 +18,8 @@ from marklake.operators import layout, marts, staging
 from marklake.schemas import APPLICATION_MAIN, CIPO_CLASSIFICATION, DATASETS, INTERESTED_PARTY, OPPOSITION_CASE
 from marklake.sources import archives as archive_ops
 from marklake.sources import delimited
-from marklake.sources.files import read_delimited, write_parquet
+from marklake.sources.files import file_lines, read_delimited, write_parquet
+from marklake.workspace import stored
 
 MART_NAMES = (
     "filings",
@@ -99,15 +100,12 @@ def ingest_files(spark: SparkSession, raw_dir: str, out_root: str) -> dict[str,
         .collect()
     }
     require_all_datasets(present)
-    run_concurrently(
-        {
-            ds.name: functools.partial(
-                write_parquet, read_delimited(spark, f"{raw_dir}/{ds.file_prefix}*.csv", ds), f"{out_root}/{ds.name}"
-            )
-            for ds in DATASETS
-        }
-    )
-    return {ds.name: spark.read.parquet(f"{out_root}/{ds.name}") for ds in DATASETS}
+    return _ingest(spark, {ds.name: read_delimited(spark, f"{raw_dir}/{ds.file_prefix}*.csv", ds) for ds in DATASETS}, out_root)
+
+
+def _ingest(spark: SparkSession, rows: Mapping[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+    run_concurrently({name: functools.partial(write_parquet, df, f"{out_root}/{name}") for name, df in rows.items()})
+    return {name: spark.read.parquet(f"{out_root}/{name}") for name in rows}
 
 
 def register_external_tables(spark: SparkSession, paths: Mapping[str, str], prefix: str = "external_") -> DataFrame:
@@ -207,11 +205,42 @@ def write_layouts(spark: SparkSession, typed: Mapping[str, DataFrame], out_root:
     return {ds.name: spark.read.parquet(f"{out_root}/{ds.name}").select(*ds.schema.names) for ds in DATASETS}
 
 
+def publish_named_tables(spark: SparkSession, sources: Mapping[str, DataFrame], out_root: str) -> DataFrame:
+    """Stores the four laid-out tables in the catalog under their own names, replacing old ones.
+
+    Returns (table_name, partition_value, row_count) as SQL reads them by name. A filter on
+    a table's partition column reads only the matching folders.
+    """
+    write_layouts(spark, sources, out_root)
+    out = None
+    for ds in DATASETS:
+        partition = LAYOUTS[ds.name][1]
+        spark.sql(f"DROP TABLE IF EXISTS {ds.name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*ds.schema.fields, *([partition] if partition else [])])
+        by = f"PARTITIONED BY (`{partition.name}`)" if partition else ""
+        spark.sql(f"CREATE TABLE {ds.name} ({columns}) USING parquet {by} LOCATION '{out_root}/{ds.name}'")
+        if partition:
+            spark.catalog.recoverPartitions(ds.name)
+        value = F.col(partition.name).cast("string") if partition else F.lit(None).cast("string")
+        counts = spark.table(ds.name).groupBy(value.alias("partition_value")).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        part = counts.select(F.lit(ds.name).alias("table_name"), "partition_value", "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def refresh_snapshot(
-    spark: SparkSession, landed_archives: DataFrame, codes: Mapping[str, DataFrame], work_root: str
+    spark: SparkSession,
+    landed_archives: DataFrame,
+    codes: Mapping[str, DataFrame],
+    work_root: str,
+    release: str | None = None,
 ) -> DataFrame:
     """Takes one snapshot from landed archives to laid-out tables and marts.
 
+    Only files that this run extracted are parsed, so a work folder can take one release
+    after another; the tables are replaced. ``release`` is a date as in file names: archives
+    of other dates are then left out.
+
     Steps: extract archives into ``raw/`` (failures to ``archive_failures/``), check that
     every dataset has a good file, parse each dataset into ``typed/``, write the layouts
     into ``tables/`` and the marts into ``marts/``. Returns (table_name, row_count) for the
@@ -219,6 +248,8 @@ def refresh_snapshot(
     """
     raw = f"{work_root}/raw"
     status_path = f"{work_root}/extract_status"
+    if release:
+        landed_archives = landed_archives.where(F.regexp_extract("path", "[^/]*$", 0).contains(f"_{release}"))
     archive_ops.extract_archives(landed_archives, raw).write.mode("overwrite").parquet(status_path)
     status = spark.read.parquet(status_path)
     archive_ops.write_failures(archive_ops.archive_failures(status), f"{work_root}/archive_failures")
@@ -231,8 +262,28 @@ def refresh_snapshot(
         .collect()
     }
     require_all_datasets(present)
-    typed = ingest_files(spark, raw, f"{work_root}/typed")
+    lines = stored(file_lines(good.select(F.concat(F.lit(f"{raw}/"), "member").alias("path"))), "extracted_lines")
+    typed = _ingest(spark, {ds.name: delimited.parse_dataset(lines, ds) for ds in DATASETS}, f"{work_root}/typed")
     tables = write_layouts(spark, typed, f"{work_root}/tables")
     mart_counts = materialize_marts(spark, tables, codes, f"{work_root}/marts")
     table_counts = _count_rows(tables, "table_name")
     return table_counts.unionByName(mart_counts.withColumnRenamed("mart_name", "table_name"))
+
+
+def roll_to_next_release(
+    spark: SparkSession,
+    releases: Mapping[str, DataFrame],
+    codes: Mapping[str, DataFrame],
+    work_root: str,
+) -> DataFrame:
+    """Refreshes the same tables from each release in turn (date -> landed archives).
+
+    Returns (table_name, rows_before, rows_after): the rows after the first and after the
+    last release. A release that lacks a dataset fails before any table is replaced.
+    """
+    counts = [
+        stored(refresh_snapshot(spark, archives, codes, work_root, release), "release_counts")
+        for release, archives in releases.items()
+    ]
+    before, after = counts[0].withColumnRenamed("row_count", "rows_before"), counts[-1].withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name").select("table_name", "rows_before", "rows_after")

@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import io
 import posixpath
+import re
 import sys
 import uuid
 import zipfile
@@ -97,17 +98,20 @@ def _from_content(content: bytes):
     return io.BytesIO(content)
 
 
-def _filesystem(uri: str):
+def open_filesystem(uri: str):
+    """The file system of an address as Spark writes it, and the path within it."""
     from pyarrow import fs as pafs
 
-    if "://" in uri:
-        return pafs.FileSystem.from_uri(uri)
-    return pafs.LocalFileSystem(), uri
+    local = re.match("file:/+(?=/)|file:(?=/)", uri)
+    if local or "://" not in uri:
+        return pafs.LocalFileSystem(), uri[local.end() :] if local else uri
+    # Hadoop's names for S3 differ from everyone else's.
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
 
 
 def _extractor(out_dir: str, inline: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(out_dir)
+        filesystem, root = open_filesystem(out_dir)
         root = root.rstrip("/")
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
@@ -118,7 +122,7 @@ def _extractor(out_dir: str, inline: bool):
                     rows.extend(_extract_one(filesystem, root, archive, opener))
             else:
                 for archive in batch["path"]:
-                    source_fs, source_path = _filesystem(archive)
+                    source_fs, source_path = open_filesystem(archive)
                     opener = functools.partial(source_fs.open_input_file, source_path)
                     rows.extend(_extract_one(filesystem, root, archive, opener))
             yield pd.DataFrame(rows, columns=["archive", "member", "bytes", "error"]).astype({"bytes": "Int64"})
@@ -129,9 +133,11 @@ def _extractor(out_dir: str, inline: bool):
 def extract_archives(archives: DataFrame, out_dir: str) -> DataFrame:
     """Extracts every archive of a (path, content) table under ``out_dir``; returns the outcomes.
 
-    The result is lazy: store it before using it twice, so the archives are extracted once.
+    Archives are dealt out evenly first, since a listing of many may lie in one file. The
+    result is lazy: store it before using it twice, so the archives are extracted once.
     """
-    return archives.select("path", "content").mapInPandas(_extractor(out_dir, inline=True), STATUS_SCHEMA)
+    spread = archives.select("path", "content").repartition(4 * archives.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(_extractor(out_dir, inline=True), STATUS_SCHEMA)
 
 
 def extract_archive_files(paths: DataFrame, out_dir: str) -> DataFrame:
@@ -141,7 +147,8 @@ def extract_archive_files(paths: DataFrame, out_dir: str) -> DataFrame:
     archive from shared storage and streams the members out in chunks, so memory stays
     bounded by the chunk size whatever the archive size.
     """
-    return paths.select("path").mapInPandas(_extractor(out_dir, inline=False), STATUS_SCHEMA)
+    spread = paths.select("path").repartition(4 * paths.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(_extractor(out_dir, inline=False), STATUS_SCHEMA)
 
 
 def archive_failures(status: DataFrame) -> DataFrame:

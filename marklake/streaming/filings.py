@@ -15,9 +15,16 @@ from marklake.functions.periods import decade_of, year_of
 from marklake.schemas import APPLICATION_MAIN
 
 
-def filing_counts_stream(spark: SparkSession, source: str, base_path: str | None = None, max_files: int = 1) -> DataFrame:
-    """Streaming (decade, year, count) of filed applications over the Parquet files at ``source``."""
-    reader = spark.readStream.schema(APPLICATION_MAIN.schema).option("maxFilesPerTrigger", max_files)
+def filing_counts_stream(
+    spark: SparkSession, source: str, base_path: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Streaming (decade, year, count) of filed applications over the Parquet files at ``source``.
+
+    A batch takes all waiting files, or at most ``max_files`` of them if given.
+    """
+    reader = spark.readStream.schema(APPLICATION_MAIN.schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if base_path:
         reader = reader.option("basePath", base_path)
     apps = reader.parquet(source)
@@ -33,7 +40,7 @@ def run_filing_counts(
     checkpoint: str,
     result: str,
     base_path: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Processes every file available now, then returns the result table as stored."""
 

@@ -31,10 +31,15 @@ def run_ingest_stream(
     checkpoint: str,
     tables_root: str,
     base_path: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Ingests every raw-lines file available now; returns (dataset, row_count) of the tables."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", max_files)
+    """Ingests every raw-lines file available now; returns (dataset, row_count) of the tables.
+
+    A batch takes all waiting files, or at most ``max_files`` of them if given.
+    """
+    reader = spark.readStream.schema(LINES_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if base_path:
         reader = reader.option("basePath", base_path)
     lines = reader.parquet(source)

@@ -110,14 +110,10 @@ def test_approximate_queries_within_bounds(spark, odd):
             assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
 
 
-def test_state_and_conflicts_same_without_the_broadcast_split(spark, odd, monkeypatch):
-    from marklake.operators import audits, state
-
-    src = spark.read.parquet(f"{odd}/application_main.parquet")
-    split_latest = bag(rows(state.latest_records(src).select("application_number", "current_status_date", "cipo_status_code")))
-    split_conflicts = bag(rows(audits.conflicting_application_records(src)))
-    monkeypatch.setattr(state, "BROADCAST_KEY_LIMIT", 0)
-    assert state.split_by_repetition(src) is None
-    whole_latest = bag(rows(state.latest_records(src).select("application_number", "current_status_date", "cipo_status_code")))
-    assert whole_latest == split_latest
-    assert bag(rows(audits.conflicting_application_records(src))) == split_conflicts
+def test_conflicting_records(spark, odd):
+    apps = spark.read.parquet(f"{odd}/application_main.parquet")
+    records = {}
+    for r in apps.collect():
+        records.setdefault(r.application_number, []).append(tuple(r))
+    want = [(n, len(found), len(set(found))) for n, found in records.items() if len(set(found)) > 1]
+    assert bag(rows(jobs.conflicting_application_records(spark, odd))) == bag(want)
