@@ -94,27 +94,38 @@ def ascending_anchors(pairs: list[tuple[int, int]]) -> list[int]:
     return chain[::-1]
 
 
+def common_lines(doc: np.ndarray, owner: np.ndarray, at: np.ndarray, owner_at: np.ndarray) -> np.ndarray:
+    """Indices of the matches kept by aligning each document with each earlier one, in reading order."""
+    order = np.lexsort((at, owner, doc))
+    doc, owner, at, owner_at = doc[order], owner[order], at[order], owner_at[order]
+    same = (doc[1:] == doc[:-1]) & (owner[1:] == owner[:-1])
+    edges = np.flatnonzero(np.concatenate([[True], ~same, [True]]))
+    kept = np.ones(len(order), bool)
+    # Most pairs share their lines in the same order; only the others need a search.
+    for pair in np.unique(np.searchsorted(edges, np.flatnonzero(same & (owner_at[1:] <= owner_at[:-1])), "right") - 1):
+        part = slice(edges[pair], edges[pair + 1])
+        chain = ascending_anchors(list(zip(at[part].tolist(), owner_at[part].tolist(), strict=True)))
+        kept[part] = np.isin(at[part], chain)
+    found = order[kept]
+    return found[np.lexsort((at[kept], doc[kept]))]
+
+
 def _repeated_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """From a document's matches with earlier ones to the positions of lines to delete."""
     for batch in batches:
-        ids, found = [], []
-        for doc, matches in zip(batch.column("id").to_pylist(), batch.column("matches").to_pylist(), strict=True):
-            by_owner: dict[int, list[tuple[int, int]]] = {}
-            for m in matches:
-                by_owner.setdefault(m["owner"], []).append((m["at"], m["owner_at"]))
-            words = {m["at"]: m["words"] for m in matches}
-            common = sorted({at for pairs in by_owner.values() for at in ascending_anchors(pairs)})
-            delete, block = [], []
-            for at in [*common, -1]:
-                if block and at != block[-1] + 1:
-                    if sum(words[i] for i in block) >= min_words:
-                        delete += block
-                    block = []
-                block.append(at)
-            if delete:
-                ids.append(doc)
-                found.append(delete)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int32()))], ["id", "deleted"])
+        lists = batch.column("matches")
+        doc = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        owner, at, owner_at, words = (lists.flatten().field(f).to_numpy() for f in ("owner", "at", "owner_at", "words"))
+        common = common_lines(doc, owner, at, owner_at)
+        doc, at, words = doc[common], at[common], words[common]
+        starts = np.concatenate([[True], (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)])[: len(doc)]
+        block = np.cumsum(starts) - 1
+        deleted = np.bincount(block, words)[block] >= min_words if len(block) else starts
+        counts = np.bincount(doc[deleted], minlength=len(lists))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+        found = pa.ListArray.from_arrays(offsets, pa.array(at[deleted].astype(np.int32)))
+        out = pa.RecordBatch.from_arrays([batch.column("id"), found], ["id", "deleted"])
+        yield out.filter(pa.array(counts > 0))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,7 +139,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id",
     shared = stored(shared.join(owners, "line"), JOB)
     first = shared.where("id = owner").groupBy("line").agg(F.min("at").alias("owner_at"))
     matches = shared.where("id != owner").join(stored(first, JOB), "line")
-    grouped = matches.groupBy("id").agg(F.collect_list(F.struct("at", "owner", "owner_at", "words")).alias("matches"))
+    grouped = matches.groupBy("id").agg(F.collect_list(F.struct("owner", "at", "owner_at", "words")).alias("matches"))
     return stored(grouped.mapInArrow(partial(_repeated_blocks, min_words=min_words), "id bigint, deleted array<int>"), JOB)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 
-from marklake.llm.line_dedup import ascending_anchors, drop_repeated_lines
+import numpy as np
+
+from marklake.llm.line_dedup import ascending_anchors, common_lines, drop_repeated_lines
 
 PASSAGE = "This made-up passage stands in many texts. It has several sentences, all alike.\nAnd it has a second line of its own."
 
@@ -39,6 +41,13 @@ def test_copies_and_odd_rows(spark):
     assert texts_after(spark, rows[:0] or [(1, None)]) == {1: None}
 
 
+def test_moved_lines_are_not_common():
+    """The second document holds the first one's lines 3, 0, 1, 2, and one line of document 5."""
+    doc, owner = np.array([1, 1, 1, 1, 1]), np.array([0, 0, 0, 0, 5])
+    at, owner_at = np.array([3, 0, 2, 1, 4]), np.array([2, 3, 1, 0, 9])
+    assert at[common_lines(doc, owner, at, owner_at)].tolist() == [1, 2, 3, 4]
+
+
 def test_longest_ascending_chain():
     draw = random.Random(5)
     for _ in range(50):
