@@ -29,7 +29,7 @@ def canonical_name_sql(arg: str, folded: str, rules: Sequence[NameRule] = NAME_R
 def register_sql_functions(spark: SparkSession, rules: Sequence[NameRule] = NAME_RULES) -> None:
     """Registers ``decade_of(year)``, ``nfkc_casefold(text)`` and ``canonical_name(text)``.
 
-    ``canonical_name`` is a SQL function whose body is the rule CASE expression; only
+    ``canonical_name`` is a SQL function over the rule CASE expression; only
     the Unicode fold of non-ASCII names calls into Python.
     """
     spark.udf.register("nfkc_casefold_non_ascii", _casefold_udf)
@@ -42,7 +42,12 @@ def register_sql_functions(spark: SparkSession, rules: Sequence[NameRule] = NAME
         "RETURN CASE WHEN octet_length(text) = length(text) THEN lower(text) "
         "ELSE nfkc_casefold_non_ascii(CASE WHEN octet_length(text) = length(text) THEN NULL ELSE text END) END"
     )
-    body = canonical_name_sql("text", "nfkc_casefold(text)", rules)
+    # A function's arguments are evaluated once, so the fold is an argument of the rules.
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION canonical_name(text STRING) RETURNS STRING RETURN {body}"
+        "CREATE OR REPLACE TEMPORARY FUNCTION canonical_of_folded(text STRING, folded STRING) RETURNS STRING "
+        f"RETURN {canonical_name_sql('text', 'folded', rules)}"
+    )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION canonical_name(text STRING) RETURNS STRING "
+        "RETURN canonical_of_folded(text, nfkc_casefold(text))"
     )

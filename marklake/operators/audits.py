@@ -109,7 +109,7 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         cols = df.columns
         sums = df.agg(
             F.count(F.lit(1)).alias("__rows"),
-            *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"__null_{i}") for i, c in enumerate(cols)],
+            *[(F.count(F.lit(1)) - F.count(c)).alias(f"__null_{i}") for i, c in enumerate(cols)],
         )
         stack = "stack({}, {}) as (column_name, n_null)".format(
             len(cols), ", ".join(f"'{c}', `__null_{i}`" for i, c in enumerate(cols))

@@ -93,3 +93,13 @@ def test_opposition_rank_matches_power_iteration(spark, odd):
     assert set(got) == set(names)
     assert max(abs(got[k] - r[idx[k]]) / r[idx[k]] for k in names) < 1e-6
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_a_hub_with_many_links(spark):
+    """Links of one node spread over salts give the same ranks; so do components around it."""
+    links = spark.createDataFrame([("hub", f"n{i}", 1.0) for i in range(400)] + [("n1", "hub", 2.0), ("n2", "n3", 1.0)], "src string, dst string, weight double")
+    plain, salted = (dict(rows(pagerank(links, salt_links=n))) for n in (1000, 50))
+    assert plain.keys() == salted.keys()
+    assert all(abs(plain[k] - salted[k]) < 1e-9 for k in plain)
+    nodes = links.select(F.col("dst").alias("node"))
+    assert set(dict(rows(connected_components(nodes, links))).values()) == {"hub"}

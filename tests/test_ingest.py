@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from marklake.plans import jobs, pipeline
 from marklake.schemas import CIPO_CLASSIFICATION, Dataset, _struct
-from marklake.sources import archives, delimited
+from marklake.sources import archives, delimited, files
+from marklake.sources.tables import Register
 
 D = dt.date
 TOY = Dataset("toy", _struct("id int\nc tinyint\nd date\ns string"))
@@ -144,3 +145,38 @@ def test_archive_jobs(spark, sf001):
     assert {r[0] for r in failures.collect()} == {
         r["archive"] for r in status.where(F.col("error").isNotNull()).collect()
     }
+
+
+def test_files_parse_like_lines(spark, tmp_path):
+    """A lone carriage return ends nothing, and a blank first line is still the header."""
+    (tmp_path / "TM_toy_2024-06-05_1.csv").write_bytes(b"ID|CODE|WHEN|TEXT\n1|7|2020-01-01|a\rb\r\n\n2|8||x")
+    (tmp_path / "TM_toy_2024-06-05_2.csv").write_bytes(b"\n3|9||first\n")
+    (tmp_path / "TM_toy_2024-06-05_3.csv").write_bytes(b"")
+    got = rows(files.read_delimited(spark, f"{tmp_path}/TM_toy_*.csv", TOY))
+    assert bag(got) == bag([(1, 7, D(2020, 1, 1), "a\rb"), (2, 8, None, "x"), (3, 9, None, "first")])
+
+
+def test_one_work_folder_takes_one_release_after_another(spark, sf001, tmp_path):
+    reg = Register(spark, sf001)
+    first, second = "2024-03-06", "2024-06-05"
+    archives_of = {first: reg.landed_archives, second: reg.table("next_landed_archives")}
+    both = rows(pipeline.roll_to_next_release(spark, archives_of, reg.code_tables(), f"{tmp_path}/rolled"))
+    alone = {r: dict(rows(pipeline.refresh_snapshot(spark, archives_of[r], reg.code_tables(), f"{tmp_path}/{r}", r))) for r in archives_of}
+    assert {r[0]: r[1] for r in both} == alone[first]
+    assert {r[0]: r[2] for r in both} == alone[second]
+    again = pipeline.refresh_snapshot(spark, archives_of[second], reg.code_tables(), f"{tmp_path}/rolled", second)
+    assert dict(rows(again)) == alone[second]
+
+
+def test_addresses_as_spark_writes_them(tmp_path):
+    for address in (f"{tmp_path}", f"file:{tmp_path}", f"file://{tmp_path}"):
+        filesystem, path = archives.open_filesystem(address)
+        assert (filesystem.type_name, path) == ("local", str(tmp_path))
+    filesystem, path = archives.open_filesystem("s3a://bucket/folder?region=eu-west-1")
+    assert (filesystem.type_name, path) == ("s3", "bucket/folder")
+
+
+def test_archives_are_unpacked_by_several_tasks(spark, sf001, tmp_path):
+    landed = spark.read.parquet(f"{sf001}/landed_archives.parquet").coalesce(1)
+    status = archives.extract_archives(landed, f"{tmp_path}/raw")
+    assert status.select(F.spark_partition_id()).distinct().count() > 1

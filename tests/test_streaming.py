@@ -47,3 +47,11 @@ def test_ingest_stream_across_restarts(spark, sf001):
         assert bag(rows(read_ingested(spark, tables, ds.name))) == bag(rows(delimited.parse_dataset(lines, ds)))
     assert dict(rows(jobs.stream_ingest_delimited(spark, sf001))) == counts
     assert pipeline.DATASETS == DATASETS
+
+
+def test_a_batch_takes_all_waiting_files(spark, sf0001, tmp_path):
+    landing = f"{tmp_path}/landing"
+    for step in split_into_files(spark.read.parquet(f"{sf0001}/delimited_lines.parquet"), landing, 3):
+        step()
+    run_ingest_stream(spark, f"{landing}/*", f"{tmp_path}/ckpt", f"{tmp_path}/tables", base_path=landing)
+    assert [p.name for p in (tmp_path / "tables" / "cipo_classification").glob("batch_id=*")] == ["batch_id=0"]
