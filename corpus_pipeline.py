@@ -16,8 +16,9 @@ from marklake.workspace import stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the quality model rejects."""
-    return quality.keep_good_documents(docs, read_table(spark, folder, "labels"))
+    """Drops documents that the quality model rejects; a third of the labels stays unseen."""
+    labels = read_table(spark, folder, "labels").where(~quality.held_out("doc_id"))
+    return quality.keep_good_documents(docs, labels)
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,14 +30,14 @@ def documents_without_repeats(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of every group of near duplicates."""
+    """Keeps one document of every group of near duplicates; rows that repeat an id are one."""
     groups = near_duplicates.near_duplicate_groups(docs)
     extra = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(stored(extra, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that repeat benchmark passages."""
+    """Drops documents that repeat benchmark passages, with all rows of their id."""
     found = decontamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
     bad = found.where("contaminated").select("doc_id").distinct()
     return docs.join(stored(bad, "decontamination"), "doc_id", "left_anti").select(docs.columns)
@@ -44,8 +45,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, with the number of words taken of each."""
-    taken = stored(mixing.mix_sources(docs).where("taken > 0"), "mixing")
-    return docs.join(taken, "doc_id")
+    return mixing.take_mix(docs)
 
 
 STAGES = [

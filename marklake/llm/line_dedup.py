@@ -70,7 +70,7 @@ def _line_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *parts]).astype(kind)))
             for parts, kind in (([h.view(np.int64) for h in hashes], np.int64), (words, np.int32))
         ]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "lines", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), *lists], ["id", "row", "lines", "words"])
 
 
 def ascending_anchors(pairs: list[tuple[int, int]]) -> list[int]:
@@ -124,23 +124,28 @@ def _repeated_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Itera
         counts = np.bincount(doc[deleted], minlength=len(lists))
         offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
         found = pa.ListArray.from_arrays(offsets, pa.array(at[deleted].astype(np.int32)))
-        out = pa.RecordBatch.from_arrays([batch.column("id"), found], ["id", "deleted"])
+        out = pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), found], ["id", "row", "deleted"])
         yield out.filter(pa.array(counts > 0))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, deleted): the positions of lines in blocks that an earlier document already holds."""
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    lists = stored(texts.mapInArrow(_line_lists, "id bigint, lines array<bigint>, words array<int>"), JOB)
-    lines = lists.select("id", "words", F.posexplode("lines").alias("at", "line"))
+    """(id, row, deleted): the positions of lines in blocks that an earlier document already holds.
+
+    ``row`` is a hash of the text, which tells rows apart that repeat an id.
+    """
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("row"), F.col(text_col).alias("text")
+    )
+    lists = stored(texts.mapInArrow(_line_lists, "id bigint, row bigint, lines array<bigint>, words array<int>"), JOB)
+    lines = lists.select("id", "row", "words", F.posexplode("lines").alias("at", "line"))
     owners = lines.groupBy("line").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner != last")
     owners = stored(owners.select("line", "owner"), JOB)
-    shared = lines.select("id", "line", "at", F.get("words", F.col("at")).alias("words"))
+    shared = lines.select("id", "row", "line", "at", F.get("words", F.col("at")).alias("words"))
     shared = stored(shared.join(owners, "line"), JOB)
     first = shared.where("id = owner").groupBy("line").agg(F.min("at").alias("owner_at"))
     matches = shared.where("id != owner").join(stored(first, JOB), "line")
-    grouped = matches.groupBy("id").agg(F.collect_list(F.struct("owner", "at", "owner_at", "words")).alias("matches"))
-    return stored(grouped.mapInArrow(partial(_repeated_blocks, min_words=min_words), "id bigint, deleted array<int>"), JOB)
+    grouped = matches.groupBy("id", "row").agg(F.collect_set(F.struct("owner", "at", "owner_at", "words")).alias("matches"))
+    return stored(grouped.mapInArrow(partial(_repeated_blocks, min_words=min_words), "id bigint, row bigint, deleted array<int>"), JOB)
 
 
 def without_lines(text: str, deleted: list[int]) -> str:
@@ -171,8 +176,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8, id_col: str = "doc_
     pass unchanged. Rows that repeat an id count as one document, so they keep what they
     share with each other.
     """
-    found = repeated_lines(docs, min_words, id_col, text_col).select(F.col("id").alias("__id"), F.col("deleted").alias("__deleted"))
-    joined = docs.join(found, docs[id_col].cast("bigint") == found["__id"], "left").drop("__id")
+    found = repeated_lines(docs, min_words, id_col, text_col).toDF("__id", "__row", "__deleted")
+    same = (F.col(id_col).cast("bigint") == F.col("__id")) & (F.xxhash64(text_col) == F.col("__row"))
+    joined = docs.join(found, same, "left").drop("__id", "__row")
     rewritten = joined.mapInArrow(partial(_rewritten, text_col=text_col), joined.schema)
     deleted = F.when(F.col("__deleted").isNull(), 0).otherwise(F.size("__deleted"))
     return rewritten.withColumn("n_lines_deleted", deleted).drop("__deleted")

@@ -146,6 +146,19 @@ def mix_sources(
     return taken.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epochs: int = 3, seed: int = 1) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``size``, ``source_size``, ``target`` and ``taken``.
+
+    Like ``mix_sources``, with all columns of ``docs`` but those replaced by the four.
+    Texts are not shuffled: they meet only the small plan of their source.
+    """
+    added = ("size", "source_size", "target", "taken", "draw")
+    sized = docs.drop(*added).withColumn("size", word_count("text"))
+    sized = with_draw_keys(sized, "doc_id", letter_share("text"), seed)
+    plan = draw_plan(stored(sized.select("source", "size", "draw"), JOB), weights, most_epochs)
+    return with_taken(sized, plan).where("taken > 0").drop("draw")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all ``documents`` by source, weighted 1, 2, 3 in turn."""
     return mix_sources(read_table(spark, folder, "documents"))

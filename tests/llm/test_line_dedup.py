@@ -38,7 +38,13 @@ def test_copies_and_odd_rows(spark):
     assert got == {**dict(rows), 2: "", 4: ""}
     assert texts_after(spark, [(None, PASSAGE), (9, PASSAGE)]) == {None: PASSAGE, 9: PASSAGE}
     assert texts_after(spark, [(3, PASSAGE), (3, PASSAGE)]) == {3: PASSAGE}
-    assert texts_after(spark, rows[:0] or [(1, None)]) == {1: None}
+    assert texts_after(spark, [(1, None)]) == {1: None}
+
+
+def test_rows_that_repeat_an_id_keep_their_own_lines(spark):
+    own = "These words are only in this one text. And so are these ones here."
+    frame = spark.createDataFrame([(1, PASSAGE), (2, own + " " + PASSAGE), (2, PASSAGE + " " + own), (2, PASSAGE)], "doc_id long, text string")
+    assert sorted(r.text for r in drop_repeated_lines(frame).collect()) == sorted([PASSAGE, own, own, ""])
 
 
 def test_moved_lines_are_not_common():

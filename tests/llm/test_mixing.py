@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from marklake.llm.mixing import mix_sources
+from marklake.llm.mixing import mix_sources, take_mix
 
 
 def expected_targets(sizes, weights=(1, 2, 3)):
@@ -57,6 +57,8 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame([(*d, 1, 2) for d in docs], "doc_id long, text string, source string, size int, draw int")
     check(mix_sources(frame).collect(), docs)
     assert mix_sources(frame.limit(0)).count() == 0
+    want = sorted(tuple(r) for r in mix_sources(frame).where("taken > 0").collect())
+    assert sorted(tuple(r) for r in take_mix(frame).select("doc_id", "size", "source_size", "target", "taken").collect()) == want
 
 
 def test_better_documents_are_drawn_more_often(spark):
