@@ -9,9 +9,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from marklake.operators import models
+from marklake.operators.state import latest_records
 from marklake.plans import jobs
-from marklake.schemas import APPLICATION_MAIN, CIPO_CLASSIFICATION, INTERESTED_PARTY
-
+from marklake.schemas import APPLICATION_MAIN, CIPO_CLASSIFICATION, INTERESTED_PARTY, WIPO_PENDING_CODES
 
 
 def held_out():
@@ -77,8 +77,10 @@ def test_class_model_learns_a_planted_signal(spark):
 def test_models_no_worse_than_baselines(spark, sf001):
     reg_apps = spark.read.parquet(f"{sf001}/application_main.parquet")
     scored = jobs.registration_outcome_model(spark, sf001)
-    pending = reg_apps.where(F.col("registration_date").isNull() & F.col("application_abandoned_date").isNull())
-    assert scored.count() == pending.select("application_number").distinct().count()
+    undated = latest_records(reg_apps).where(F.col("registration_date").isNull() & F.col("application_abandoned_date").isNull())
+    pending = undated.where(F.col("wipo_status_code").isin(*WIPO_PENDING_CODES))
+    assert {r[0] for r in scored.select("application_number").collect()} == {r.application_number for r in pending.collect()}
+    assert pending.count() < undated.count(), "closed applications without dates get no prediction"
     assert scored.where(~F.col("probability_registered").between(0.0, 1.0)).count() == 0
 
     suggestions = jobs.class_suggestion_model(spark, sf001)
