@@ -61,8 +61,9 @@ class Block(NamedTuple):
 
 
 def _names(attributes: str) -> str:
-    """Class names, id and roles of a tag, in lower case."""
-    return " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if attributes else ""
+    """Class names, id and roles of a tag, in lower case, with camel case taken apart."""
+    names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
+    return re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
 
 
 def _left_out(tag: str, attributes: str, stack: list[str]) -> bool:
@@ -71,7 +72,9 @@ def _left_out(tag: str, attributes: str, stack: list[str]) -> bool:
     if not attributes or tag in ("html", "body") or tag in MAIN_TAGS:
         return False
     names = re.split(r"[^a-z]+", _names(attributes))
-    return bool(LEFT_OUT_NAMES.intersection(names)) or bool(HIDDEN.search(attributes))
+    # A wrapper may be named for what stands beside its content, as in "with-sidebar".
+    named = LEFT_OUT_NAMES.intersection(names) and not {"with", "has", "no", "without"}.intersection(names)
+    return bool(named or HIDDEN.search(attributes))
 
 
 def page_blocks(html: str) -> Iterator[Block]:
@@ -143,8 +146,11 @@ def content_paths(blocks: list[Block], threshold: float = 0.1) -> set[tuple[str,
             near = paths[max(i - 1, 0) : i + 2]
             smooth[path] = max(ratios[path], sum(ratios[p] for p in near) / len(near))
     best = {container: max(smooth[p] for p in paths) for container, paths in containers.items()}
-    # The page's root and body hold everything, so they say nothing about a path.
-    fused = {p: max([r, *(best.get(p[:k], 0.0) for k in range(3, len(p)))]) for p, r in smooth.items()}
+    fused = {}
+    for path, ratio in smooth.items():
+        # The page's root and body hold everything, so they say nothing about a path.
+        outer = sum(label.split(".")[0] in ("html", "body") for label in path)
+        fused[path] = max([ratio, *(best.get(path[:k], 0.0) for k in range(outer + 1, len(path)))])
     least = threshold * max(fused.values(), default=0.0)
     return {path for path, ratio in fused.items() if ratio >= least}
 

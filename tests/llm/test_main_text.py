@@ -28,6 +28,8 @@ MENU = "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li></ul>"
         "cheap, really.</p></div><div id='comments'><p>I think, therefore, this is a comment. Yes, it is.</p></div></div></body></html>",
         f"<!DOCTYPE html><html><body><!-- <p>old, text.</p> --><div><div>{MENU}</div></div><div class=x><section>{BODY}</section></div>"
         "<form><p>Your name, please:</p><input name='a>b'></form><div class='cookie-notice'>We use cookies, as all do.</div></body></html>",
+        f"<body class='no-sidebar'><div class='layout with-sidebar'>{BODY}</div><div class='cookieBanner'>Cookies, yes, cookies.</div>"
+        "<section class='comments'><p>A comment, too.</p></section></body>",
         f"<main><style>p {{ margin: 0 }}</style>{BODY}<aside>Read this, too.</aside><div hidden>Unseen, unread.</div></main><p>Outside, after.</p>",
     ],
 )
