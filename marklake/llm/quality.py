@@ -244,8 +244,11 @@ def train_quality_model(features: DataFrame, labels: DataFrame, sample_rows: int
     Rows without a label or without features are left out. With no rows, or with one class
     only, every text gets the same score.
     """
-    labelled = features.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), *FEATURES).limit(sample_rows).toPandas()
+    labelled = stored(features.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id"), JOB)
+    # The share of hashes leaves about as many rows as wanted; the limit only trims the rest.
+    share = sample_rows / max(labelled.count(), 1)
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = drawn.orderBy(F.xxhash64("doc_id"), *FEATURES).limit(sample_rows).toPandas()
     return fit_additive_model(sample[FEATURES].to_numpy(float), (sample["quality"] > 0).to_numpy(float))
 
 
