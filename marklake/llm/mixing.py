@@ -40,6 +40,7 @@ def letter_share(text: Column | str) -> Column:
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epochs: int = 3) -> DataFrame:
     """Adds ``target`` to one row per source with its ``source_size``.
 
+    The list of sources is small enough for one task; their documents are never in it.
     Sources take the weights in turn, ordered by code point with NULL last. Together the
     targets are the size of all sources. None exceeds ``most_epochs`` times its source;
     what is over goes to the other sources by weight. Sources whose cap is lowest for their

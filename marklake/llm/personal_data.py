@@ -223,8 +223,9 @@ def example_texts(n: int = 4000, seed: int = 1) -> list[tuple[str, list[Span]]]:
         return draw.choice([f"+{draw.randint(1, 99)} ({area}) {local}", f"+{draw.randint(1, 99)} {area} {local}", f"({area}) {local}", f"{area}-{local}"])
 
     def email() -> str:
-        at = draw.choice(["@", "@", "@", " @ ", "(at)@"])
-        return f"{word().lower()}{draw.choice(['.', '_', '', '-'])}{draw.choice([word().lower(), digits(2)])}{at}{word().lower()}.{draw.choice(['com', 'org', 'net', 'example.com'])}"
+        local = word().lower() + draw.choice([".", "_", "", "-"]) + draw.choice([word().lower(), digits(2)])
+        host = f"{word().lower()}.{draw.choice(['com', 'org', 'net', 'example.com'])}"
+        return local + draw.choice(["@", "@", "@", " @ ", "(at)@"]) + host
 
     make = {"email": email, "ip": lambda: ".".join(str(draw.randint(0, 255)) for _ in range(4)), "card": card, "phone": phone}
     others = [
