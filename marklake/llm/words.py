@@ -88,12 +88,17 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED) -> Words:
-    """The maximal runs of ``alphabet`` bytes within each text, hashed with A-Z lower-cased."""
+def find_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED, breaks: np.ndarray | None = None) -> Words:
+    """The maximal runs of ``alphabet`` bytes within each text, hashed with A-Z lower-cased.
+
+    Words also end at the byte positions in ``breaks``.
+    """
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = alphabet[data]
     bounds = np.zeros(len(data) + 1, bool)
     bounds[offsets] = True
+    if breaks is not None:
+        bounds[breaks] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | bounds))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | bounds))
     hashes = hash_ranges(data, starts, ends)

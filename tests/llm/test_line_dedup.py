@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 import random
 
-import numpy as np
-
-from marklake.llm.line_dedup import ascending_anchors, common_lines, drop_repeated_lines
+from marklake.llm.line_dedup import drop_repeated_lines
 
 PASSAGE = "This made-up passage stands in many texts. It has several sentences, all alike.\nAnd it has a second line of its own."
 
@@ -47,18 +44,41 @@ def test_rows_that_repeat_an_id_keep_their_own_lines(spark):
     assert sorted(r.text for r in drop_repeated_lines(frame).collect()) == sorted([PASSAGE, own, own, ""])
 
 
-def test_moved_lines_are_not_common():
-    """The second document holds the first one's lines 3, 0, 1, 2, and one line of document 5."""
-    doc, owner = np.array([1, 1, 1, 1, 1]), np.array([0, 0, 0, 0, 5])
-    at, owner_at = np.array([3, 0, 2, 1, 4]), np.array([2, 3, 1, 0, 9])
-    assert at[common_lines(doc, owner, at, owner_at)].tolist() == [1, 2, 3, 4]
-
-
-def test_longest_ascending_chain():
-    draw = random.Random(5)
-    for _ in range(50):
-        others = draw.sample(range(20), 7)
-        chain = ascending_anchors(list(enumerate(others)))
-        assert [others[i] for i in chain] == sorted(others[i] for i in chain)
-        longest = max(k for k in range(8) for c in itertools.combinations(others, k) if list(c) == sorted(c))
-        assert len(chain) == longest
+def made_up(seed, n):
+    draw = random.Random(seed)
+    return ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+
+
+def test_passages_inside_long_lines_are_cut(spark):
+    first, a, b, c = made_up(1, 90), made_up(2, 30), made_up(3, 30), made_up(4, 30)
+    edited = a + first[5:40] + b + first[41:85] + c
+    got = texts_after(spark, [(1, " ".join(first)), (2, " ".join(edited)), (3, " ".join(a + made_up(5, 9) + first[50:57]))])
+    assert got == {1: " ".join(first), 2: " ".join(a + b + c), 3: " ".join(made_up(5, 9) + first[50:57])}
+
+
+def test_text_without_spaces(spark):
+    """The Chinese characters are drawn at random."""
+    draw = random.Random(6)
+    own, passage, other = ("".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(40)) for _ in range(3))
+    rows = [(1, f"{passage}。"), (2, f"{own}。{passage}。{other}"), (3, f"{own[:15]}{other[::-1]}")]
+    assert texts_after(spark, rows) == {1: rows[0][1], 2: f"{own}。{other}", 3: rows[2][1]}
+
+
+def test_no_passage_of_an_earlier_document_is_left(spark):
+    """Random texts of few words, held against a plain search of all runs of words."""
+    draw = random.Random(7)
+    pool = [made_up(i, 25) for i in range(12)]
+    texts = []
+    for _ in range(60):
+        words = [w for part in draw.choices(pool, k=4) for w in part[draw.randrange(15) : draw.randrange(15, 26)]]
+        texts.append(" ".join(w + draw.choice([".", "", "", "", ""]) for w in words))
+    got = texts_after(spark, list(enumerate(texts)))
+    seen = set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
+        repeated = {w for run in runs if run in seen for w in run}
+        left = got[i].split()
+        assert [w for w in words if w not in repeated] == [w for w in left if w not in repeated]
+        assert not any(" ".join(run) in got[i] for run in runs if run in seen)
+        seen.update(runs)
