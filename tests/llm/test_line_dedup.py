@@ -82,3 +82,8 @@ def test_no_passage_of_an_earlier_document_is_left(spark):
         assert [w for w in words if w not in repeated] == [w for w in left if w not in repeated]
         assert not any(" ".join(run) in got[i] for run in runs if run in seen)
         seen.update(runs)
+
+
+def test_moved_passages_are_cut(spark):
+    p, q, own = (" ".join(made_up(i, 60)) + "." for i in (20, 21, 22))
+    assert texts_after(spark, [(1, f"{p} {q}"), (2, f"{q} {own} {p}"), (3, f"{q} {p}")]) == {1: f"{p} {q}", 2: own, 3: ""}
