@@ -87,3 +87,8 @@ def test_no_passage_of_an_earlier_document_is_left(spark):
 def test_moved_passages_are_cut(spark):
     p, q, own = (" ".join(made_up(i, 60)) + "." for i in (20, 21, 22))
     assert texts_after(spark, [(1, f"{p} {q}"), (2, f"{q} {own} {p}"), (3, f"{q} {p}")]) == {1: f"{p} {q}", 2: own, 3: ""}
+
+
+def test_every_copy_of_an_earlier_passage_is_cut(spark):
+    p, own, more = (" ".join(made_up(i, 60)) + "." for i in (23, 24, 25))
+    assert texts_after(spark, [(1, p), (2, f"{p} {own} {p} {more} {p}")]) == {1: p, 2: f"{own} {more}"}
