@@ -81,15 +81,17 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte ranges, with A-Z lower-cased."""
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """64-bit hashes of the byte ranges, with A-Z lower-cased if ``fold``."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER_CODES[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    np.cumsum((_LOWER_CODES if fold else _CODES)[data] * _power_table(_BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED, breaks: np.ndarray | None = None) -> Words:
-    """The maximal runs of ``alphabet`` bytes within each text, hashed with A-Z lower-cased.
+def find_words(
+    data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED, breaks: np.ndarray | None = None, fold: bool = True
+) -> Words:
+    """The maximal runs of ``alphabet`` bytes within each text, hashed, with A-Z lower-cased if ``fold``.
 
     Words also end at the byte positions in ``breaks``.
     """
@@ -101,7 +103,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPA
         bounds[breaks] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | bounds))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | bounds))
-    hashes = hash_ranges(data, starts, ends)
+    hashes = hash_ranges(data, starts, ends, fold)
     texts = np.searchsorted(offsets, starts, "right") - 1
     return Words(hashes, starts, ends, texts, np.searchsorted(texts, np.arange(len(offsets))))
 
