@@ -36,6 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters after the start of a pre-token that may decide where it ends, beyond itself.
 LOOKAHEAD = 3
 
+#: Texts that a task holds at a time.
+ROWS = 256
+
 
 def read_ranks(path: str) -> bytes:
     """A vocabulary file, a line for each token: its bytes in base64 and its rank."""
@@ -53,6 +56,13 @@ def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=_token_ranks(ranks), special_tokens={})
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows: tokens and bytes take several times a text's memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def _packed_tokens(encoding: tiktoken.Encoding, text: str, pattern: str) -> bytes:
     try:
         return encoding.encode_to_numpy(text).astype("<u4").tobytes()
@@ -64,7 +74,7 @@ def _packed_tokens(encoding: tiktoken.Encoding, text: str, pattern: str) -> byte
 def _encode(batches: Iterator[pa.RecordBatch], ranks: bytes, pattern: str) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, a text, by its packed tokens."""
     encoding = _encoding(ranks, pattern)
-    for batch in batches:
+    for batch in _small(batches):
         texts = batch.column(batch.num_columns - 1)
         packed = [_packed_tokens(encoding, text.as_py() or "", pattern) for text in texts]
         names = [*batch.schema.names[:-1], "tokens"]
@@ -161,8 +171,8 @@ def encode_texts(
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
     token_of = {rank: token for token, rank in _token_ranks(ranks).items()}
-    for batch in batches:
-        tokens = [np.frombuffer(t.as_py() or b"", "<u4").tolist() for t in batch.column("tokens")]
+    for batch in _small(batches):
+        tokens = (np.frombuffer(t.as_py() or b"", "<u4").tolist() for t in batch.column("tokens"))
         decoded = [b"".join(map(token_of.__getitem__, ids)) for ids in tokens]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
