@@ -20,10 +20,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Labels each node with the smallest node of its connected component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``. Each round gives a
-    node the smallest label among its neighbours and among its label's own label, so
-    labels travel along edges and jump along pointers at once. A round is one join, of two
-    stored tables so that adaptive execution can split a node with very many neighbours,
-    and one map-side combined ``min``. The result has ``node`` and ``component``.
+    node the smallest label among its neighbours and among its label's own label, and hands
+    the same label to the node that named the old one. So whole groups take a smaller label
+    at once, and long chains are labelled in few rounds. The join of a round is of two stored
+    tables, so adaptive execution can split a node with very many neighbours. The result has
+    ``node`` and ``component``.
     """
     known = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     both = known.unionByName(known.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -35,9 +36,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if not count or mark == before:
             break
         before = mark
-        pointers = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
-        heard = links.unionByName(pointers).join(labels.withColumnRenamed("node", "dst"), "dst")
-        labels = stored(heard.groupBy(F.col("src").alias("node")).agg(F.min("label").alias("label")), "components")
+        pointers = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"), F.col("label").alias("old"))
+        heard = links.unionByName(pointers, allowMissingColumns=True).join(labels.withColumnRenamed("node", "dst"), "dst")
+        least = heard.groupBy("src").agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        told = least.select(F.explode(F.array("src", "old")).alias("node"), "label")
+        labels = stored(told.groupBy("node").agg(F.min("label").alias("label")), "components")
     labelled = nodes.select("node").distinct().join(labels, "node", "left")
     return labelled.select("node", F.coalesce("label", "node").alias("component"))
 

@@ -6,8 +6,10 @@ import numpy as np
 from conftest import rows
 from pyspark.sql import functions as F
 
+from marklake.operators import graphs
 from marklake.operators.graphs import connected_components, pagerank
 from marklake.plans import jobs
+from marklake.workspace import stored
 
 
 def union_find(nodes, edges):
@@ -33,6 +35,16 @@ def test_components_on_a_path_and_isolated_nodes(spark):
     assert got == {**{i: 1 for i in range(1, 10)}, 10: 10, 11: 11}
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    ids = np.random.default_rng(4).permutation(10_000).tolist()
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    rounds = []
+    monkeypatch.setattr(graphs, "stored", lambda df, job: rounds.append(job) or stored(df, job))
+    got = graphs.connected_components(spark.range(10_000).withColumnRenamed("id", "node"), edges)
+    assert got.where("component != 0").count() == 0 and got.count() == 10_000
+    assert len(rounds) <= 30
+
+
 def test_agent_components_match_union_find(spark, odd):
     parties = spark.read.parquet(f"{odd}/interested_party.parquet").where(F.col("agent_number").isNotNull())
     pairs = [(r[0], r[1]) for r in parties.select("application_number", "agent_number").collect()]
