@@ -561,11 +561,22 @@ def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _landed_releases(reg: Register) -> dict[str, DataFrame]:
+    return {"2024-03-06": reg.landed_archives, "2024-06-05": reg.table("next_landed_archives")}
+
+
 def roll_to_next_release(spark: SparkSession, root: str) -> DataFrame:
     """Takes the release of March 2024 and then that of June 2024 into the same tables."""
     reg = Register(spark, root)
-    releases = {"2024-03-06": reg.landed_archives, "2024-06-05": reg.table("next_landed_archives")}
-    return pipeline.roll_to_next_release(spark, releases, reg.code_tables(), run_folder(spark, "roll_to_next_release"))
+    folder = run_folder(spark, "roll_to_next_release")
+    return pipeline.roll_to_next_release(spark, _landed_releases(reg), reg.code_tables(), folder)
+
+
+def publish_release_switch(spark: SparkSession, root: str) -> DataFrame:
+    """What readers find while the release of June 2024 is prepared, published and taken back."""
+    reg = Register(spark, root)
+    folder = run_folder(spark, "publish_release_switch")
+    return pipeline.publish_release_switch(spark, _landed_releases(reg), reg.code_tables(), folder)
 
 
 # --- learned models ----------------------------------------------------------------------

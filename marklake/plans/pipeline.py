@@ -19,6 +19,7 @@ from marklake.schemas import APPLICATION_MAIN, CIPO_CLASSIFICATION, DATASETS, IN
 from marklake.sources import archives as archive_ops
 from marklake.sources import delimited
 from marklake.sources.files import file_lines, read_delimited, write_parquet
+from marklake.sources.versions import ReleaseStore
 from marklake.workspace import stored
 
 MART_NAMES = (
@@ -174,16 +175,31 @@ def materialize_marts(
 ) -> DataFrame:
     """Rebuilds the six marts as Parquet tables under ``out_root`` (replacing old copies) and
     registers each in the catalog under its name; returns (mart_name, row_count)."""
+    write_marts(sources, codes, out_root)
+    for name in MART_NAMES:
+        point_table(spark, name, f"{out_root}/{name}")
+    return _count_rows({name: spark.table(name) for name in MART_NAMES}, "mart_name")
+
+
+def write_marts(sources: Mapping[str, DataFrame], codes: Mapping[str, DataFrame], out_root: str) -> None:
     marts_by_name = build_marts(sources, codes)
     run_concurrently(
         {name: functools.partial(write_parquet, df, f"{out_root}/{name}") for name, df in marts_by_name.items()}
     )
-    written = {}
-    for name in marts_by_name:
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Makes the catalog table ``name`` show the Parquet files at ``path``.
+
+    An existing table of the same columns is moved in one step, so readers always find it.
+    """
+    found = spark.read.parquet(path).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == found:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=f"{out_root}/{name}", source="parquet")
-        written[name] = spark.table(name)
-    return _count_rows(written, "mart_name")
+        spark.catalog.createTable(name, path=path, source="parquet")
 
 
 LAYOUTS = {
@@ -228,46 +244,93 @@ def publish_named_tables(spark: SparkSession, sources: Mapping[str, DataFrame],
     return out
 
 
-def refresh_snapshot(
+def write_release(
     spark: SparkSession,
     landed_archives: DataFrame,
     codes: Mapping[str, DataFrame],
     work_root: str,
-    release: str | None = None,
-) -> DataFrame:
-    """Takes one snapshot from landed archives to laid-out tables and marts.
-
-    Only files that this run extracted are parsed, so a work folder can take one release
-    after another; the tables are replaced. ``release`` is a date as in file names: archives
-    of other dates are then left out.
-
-    Steps: extract archives into ``raw/`` (failures to ``archive_failures/``), check that
-    every dataset has a good file, parse each dataset into ``typed/``, write the layouts
-    into ``tables/`` and the marts into ``marts/``. Returns (table_name, row_count) for the
-    four tables and six marts.
+    release: str | None,
+    out_root: str,
+) -> list[str]:
+    """Takes landed archives to the four laid-out tables and six marts under ``out_root``.
+
+    Returns their paths there. Archives are extracted into ``work_root/raw``; only files that
+    this run extracted are parsed. ``release`` is a date as in file names: archives of other
+    dates are left out. Nothing is written past extraction unless every dataset has a good file.
     """
-    raw = f"{work_root}/raw"
-    status_path = f"{work_root}/extract_status"
+    raw, status_path = f"{work_root}/raw", f"{work_root}/extract_status"
     if release:
         landed_archives = landed_archives.where(F.regexp_extract("path", "[^/]*$", 0).contains(f"_{release}"))
     archive_ops.extract_archives(landed_archives, raw).write.mode("overwrite").parquet(status_path)
     status = spark.read.parquet(status_path)
     archive_ops.write_failures(archive_ops.archive_failures(status), f"{work_root}/archive_failures")
-    good = status.where(F.col("error").isNull()).select("member")
+    good = status.where(F.col("error").isNull())
     # Distinct dataset names only: a handful of short strings reach the driver.
-    present = {
-        r["dataset"]
-        for r in good.select(F.regexp_extract("member", "^TM_(.+)_\\d{4}-\\d{2}-\\d{2}", 1).alias("dataset"))
-        .distinct()
-        .collect()
-    }
+    present = {r["dataset"] for r in good.select(delimited.dataset_of(F.col("member")).alias("dataset")).distinct().collect()}
     require_all_datasets(present)
-    lines = stored(file_lines(good.select(F.concat(F.lit(f"{raw}/"), "member").alias("path"))), "extracted_lines")
-    typed = _ingest(spark, {ds.name: delimited.parse_dataset(lines, ds) for ds in DATASETS}, f"{work_root}/typed")
-    tables = write_layouts(spark, typed, f"{work_root}/tables")
-    mart_counts = materialize_marts(spark, tables, codes, f"{work_root}/marts")
-    table_counts = _count_rows(tables, "table_name")
-    return table_counts.unionByName(mart_counts.withColumnRenamed("mart_name", "table_name"))
+    typed = {}
+    for ds in DATASETS:
+        members = good.where(F.col("member").startswith(ds.file_prefix))
+        lines = file_lines(members.select(F.concat(F.lit(f"{raw}/"), "member").alias("path"), F.col("bytes").alias("length")))
+        typed[ds.name] = delimited.parse_dataset(lines, ds)
+    typed = _ingest(spark, typed, f"{out_root}/typed")
+    tables = write_layouts(spark, typed, f"{out_root}/tables")
+    write_marts(tables, codes, f"{out_root}/marts")
+    return [*(f"tables/{name}" for name in tables), *(f"marts/{name}" for name in MART_NAMES)]
+
+
+def _prepare(store: ReleaseStore, archives: DataFrame, codes: Mapping[str, DataFrame], work_root: str, release: str | None) -> None:
+    store.prepare(release or "latest", functools.partial(write_release, store.spark, archives, codes, work_root, release))
+
+
+def refresh_snapshot(
+    spark: SparkSession,
+    landed_archives: DataFrame,
+    codes: Mapping[str, DataFrame],
+    work_root: str,
+    release: str | None = None,
+) -> DataFrame:
+    """Takes one snapshot from landed archives to laid-out tables and marts (``write_release``).
+
+    All ten tables are published in one step below ``work_root/releases`` (``ReleaseStore``),
+    so a refresh that stops half-way leaves the release before it whole. The marts are also
+    registered in the catalog. Returns (table_name, row_count) for the ten tables.
+    """
+    store = ReleaseStore(spark, f"{work_root}/releases")
+    _prepare(store, landed_archives, codes, work_root, release)
+    store.publish(release or "latest")
+    _, tables = store.current()
+    for name in MART_NAMES:
+        point_table(spark, name, tables[name].inputFiles()[0].rsplit("/", 1)[0])
+    return _count_rows(tables, "table_name")
+
+
+def publish_release_switch(
+    spark: SparkSession, releases: Mapping[str, DataFrame], codes: Mapping[str, DataFrame], work_root: str
+) -> DataFrame:
+    """Publishes one release, prepares and publishes the next, and goes back to the first.
+
+    ``releases`` maps two dates to their landed archives. Returns (moment, table_name,
+    release_date, row_count): what readers find at each of the four moments.
+    """
+    store = ReleaseStore(spark, f"{work_root}/releases")
+    first, second = releases
+
+    def seen(moment: str) -> DataFrame:
+        release, tables = store.current()
+        counts = _count_rows(tables, "table_name")
+        date = F.lit(release).cast("date").alias("release_date")
+        return stored(counts.select(F.lit(moment).alias("moment"), "table_name", date, "row_count"), "release_switch")
+
+    _prepare(store, releases[first], codes, work_root, first)
+    store.publish(first)
+    out = seen("first")
+    _prepare(store, releases[second], codes, work_root, second)
+    out = out.unionByName(seen("prepared"))
+    store.publish(second)
+    out = out.unionByName(seen("published"))
+    store.publish(first)
+    return out.unionByName(seen("rolled_back"))
 
 
 def roll_to_next_release(

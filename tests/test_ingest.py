@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marklake.plans import jobs, pipeline
 from marklake.schemas import CIPO_CLASSIFICATION, Dataset, _struct
-from marklake.sources import archives, delimited, files
+from marklake.sources import archives, delimited, files, versions
 from marklake.sources.tables import Register
 
 D = dt.date
@@ -156,6 +156,19 @@ def test_files_parse_like_lines(spark, tmp_path):
     assert bag(got) == bag([(1, 7, D(2020, 1, 1), "a\rb"), (2, 8, None, "x"), (3, 9, None, "first")])
 
 
+def test_a_file_is_read_by_several_tasks(spark, tmp_path):
+    """Blocks of any size give the same lines; made-up lines of odd lengths, some blank."""
+    lines = ["ID|CODE|WHEN|TEXT", *(f"{i}|7|2020-01-01|{'é' * (i % 40)}" if i % 9 else "" for i in range(2000))]
+    for end in ("", "\n"):
+        (tmp_path / "TM_toy_2024-06-05_1.csv").write_bytes("\n".join(lines).encode() + end.encode())
+        listed = spark.read.format("binaryFile").load(str(tmp_path)).select("path", "length")
+        for block in (7, 1000, 1 << 20):
+            read = files.file_lines(listed, block)
+            found = sorted(rows(read.select("line_number", "line")))
+            assert [line for _, line in found] == lines and found[0][0] == 1
+            assert (read.select(F.spark_partition_id()).distinct().count() > 1) == (block < 1 << 20)
+
+
 def test_one_work_folder_takes_one_release_after_another(spark, sf001, tmp_path):
     reg = Register(spark, sf001)
     first, second = "2024-03-06", "2024-06-05"
@@ -168,6 +181,36 @@ def test_one_work_folder_takes_one_release_after_another(spark, sf001, tmp_path)
     assert dict(rows(again)) == alone[second]
 
 
+def test_readers_see_whole_releases(spark, sf001, tmp_path, monkeypatch):
+    """A refresh that stops half-way leaves all ten tables of the release before it."""
+    reg = Register(spark, sf001)
+    first, second = "2024-03-06", "2024-06-05"
+    counts = dict(rows(pipeline.refresh_snapshot(spark, reg.landed_archives, reg.code_tables(), str(tmp_path), first)))
+    write = pipeline.write_marts
+    monkeypatch.setattr(pipeline, "write_marts", lambda *args: exec("raise OSError('stopped')"))
+    landed = reg.table("next_landed_archives")
+    for _ in range(2):
+        try:
+            pipeline.refresh_snapshot(spark, landed, reg.code_tables(), str(tmp_path), second)
+            raise AssertionError("the refresh must stop")
+        except OSError:
+            release, tables = versions.ReleaseStore(spark, f"{tmp_path}/releases").current()
+            assert release == first and {n: t.count() for n, t in tables.items()} == counts
+    monkeypatch.setattr(pipeline, "write_marts", write)
+    after = dict(rows(pipeline.refresh_snapshot(spark, landed, reg.code_tables(), str(tmp_path), second)))
+    assert after.keys() == counts.keys() and after != counts
+
+
+def test_release_switch(spark, sf001):
+    moments = {}
+    for moment, name, date, count in rows(jobs.publish_release_switch(spark, sf001)):
+        moments.setdefault(moment, {})[name] = (date, count)
+    assert moments["prepared"] == moments["rolled_back"] == moments["first"] != moments["published"]
+    rolled = rows(jobs.roll_to_next_release(spark, sf001))
+    assert moments["first"] == {r[0]: (D(2024, 3, 6), r[1]) for r in rolled}
+    assert moments["published"] == {r[0]: (D(2024, 6, 5), r[2]) for r in rolled}
+
+
 def test_addresses_as_spark_writes_them(tmp_path):
     for address in (f"{tmp_path}", f"file:{tmp_path}", f"file://{tmp_path}"):
         filesystem, path = archives.open_filesystem(address)
