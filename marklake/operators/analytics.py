@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from marklake.functions.names import NAME_RULES, NameRule, with_canonical_name
 from marklake.functions.periods import decade_of, year_of
+from marklake.functions.text import fold_text
 from marklake.operators.marts import weighted_join_counts
 from marklake.operators.staging import active_applications, is_active, published_registrations, registrants
+from marklake.schemas import PARTY_CURRENT_OWNER, PARTY_REGISTRANT
 from marklake.workspace import stored
 
 NICE_CODE_RANGE = (0, 45)
@@ -470,3 +472,49 @@ def filing_language_mix(application_main: DataFrame) -> DataFrame:
     return rows.groupBy(
         year_of("filing_date").alias("year"), F.lower(F.trim("application_language_code")).alias("language")
     ).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+
+
+def ownership_transfers(interested_party: DataFrame, rules: Sequence[NameRule] = NAME_RULES) -> DataFrame:
+    """How many applications moved from one canonical, folded name to another.
+
+    One did if the first name is among its registrants but not its current owners, and the
+    second the other way round.
+    """
+    registrant, owner = (F.col("party_type_code") == code for code in (PARTY_REGISTRANT, PARTY_CURRENT_OWNER))
+    rows = interested_party.where((registrant | owner) & F.col("application_number").isNotNull())
+    rows = rows.groupBy("application_number", "party_name").agg(F.max(registrant).alias("was"), F.max(owner).alias("is"))
+    named = with_canonical_name(rows, "party_name", "canonical", rules).withColumn("name", fold_text("canonical")).where("name != ''")
+    sides = named.groupBy("application_number", "name").agg(F.max("was").alias("was"), F.max("is").alias("is"))
+    sides = stored(sides.where("was != is"), "ownership_transfers")
+    old = sides.where("was").select("application_number", F.col("name").alias("from_name"))
+    new = sides.where("is").select("application_number", F.col("name").alias("to_name"))
+    return old.join(new, "application_number").groupBy("from_name", "to_name").agg(F.count(F.lit(1)).alias("n_applications"))
+
+
+def registration_survival(application_main: DataFrame, snapshot_date: str, first_date: str = "1865-01-01") -> DataFrame:
+    """The share of registrations still in force at each age, by registration decade.
+
+    A Kaplan-Meier estimate: registrations in force at the snapshot count for as long as they
+    were observed. ``at_risk`` reached the age, ``ended`` did not outlive it.
+    """
+    snapshot = F.lit(snapshot_date).cast("date")
+    start, end = F.col("registration_date"), F.col("termination_date")
+    rows = application_main.where(start.between(F.lit(first_date).cast("date"), snapshot) & (end.isNull() | (end >= start)))
+    rows = rows.select("application_number", "registration_date", "termination_date").distinct()
+    ended = F.coalesce(end <= snapshot, F.lit(False))
+    last = F.when(ended, end).otherwise(snapshot)
+    before = F.struct(F.month(last), F.dayofmonth(last)) < F.struct(F.month(start), F.dayofmonth(start))
+    age = F.year(last) - F.year(start) - before.cast("int")
+    ages = rows.groupBy(decade_of(year_of("registration_date")).alias("decade"), age.cast("bigint").alias("age_years")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(ended).alias("ended")
+    )
+    ages = stored(ages, "registration_survival")
+    every = ages.groupBy("decade").agg(F.max("age_years").alias("oldest"))
+    every = every.select("decade", F.explode(F.sequence(F.lit(0).cast("bigint"), "oldest")).alias("age_years"))
+    # Windows see one row per decade and year of age.
+    filled = every.join(ages, ["decade", "age_years"], "left").fillna(0, ["n", "ended"])
+    up = Window.partitionBy("decade").orderBy("age_years")
+    at_risk = F.sum("n").over(Window.partitionBy("decade").orderBy(F.desc("age_years")))
+    filled = filled.withColumn("at_risk", at_risk)
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(up)
+    return filled.select("decade", "age_years", "at_risk", "ended", survival.alias("survival"))

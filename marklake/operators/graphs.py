@@ -101,6 +101,20 @@ def party_entity_resolution(interested_party: DataFrame) -> DataFrame:
     )
 
 
+def application_families(application_main: DataFrame) -> DataFrame:
+    """Applications connected by association or division, also through numbers without a row.
+
+    A family is named by the smallest of its numbers that has a row, and its size counts those.
+    """
+    number = F.col("application_number")
+    named = [F.col(c) for c in ("associated_application_number", "divisional_application_number")]
+    edges = application_main.select(number.alias("src"), F.explode(F.array(*named)).alias("dst")).where("dst is not null")
+    members = stored(connected_components(application_main.select(number.alias("node")), edges), "components")
+    families = members.groupBy("component").agg(F.min("node").alias("family_number"), F.count(F.lit(1)).alias("family_size"))
+    joined = members.join(stored(families, "components"), "component")
+    return joined.select(F.col("node").alias("application_number"), "family_number", "family_size")
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block: int = 10, salt_links: int = 100_000
 ) -> DataFrame:

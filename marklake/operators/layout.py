@@ -10,12 +10,16 @@ file sorted by the cluster key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marklake.functions.periods import range_bucket, year_start
+from marklake.sources.versions import CommitLog
+from marklake.workspace import stored
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -76,3 +80,73 @@ def classifications_by_class_range(cipo_classification: DataFrame, path: str) ->
 def oppositions_clustered(opposition_case: DataFrame, path: str) -> None:
     """Oppositions unpartitioned, files ordered by the raw plaintiff_name (NULLs together)."""
     write_clustered(opposition_case, path, ["plaintiff_name"], ["application_number", "opposition_case_number"])
+
+
+class YearPartitions:
+    """Applications by registration year, of which only years with changed rows are replaced.
+
+    Every update writes the changed years into a folder of their own. A list of which folder
+    holds which year, with a fingerprint of its rows, is then made current in one step, so
+    readers see all changes or none. Files of other years are not touched.
+    """
+
+    LIST = "registration_year date, folder string, rows bigint, print string"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.log = CommitLog(spark, f"{self.root}/log", "list")
+
+    def partitions(self) -> DataFrame:
+        current = self.log.last()
+        if current is None:
+            return self.spark.createDataFrame([], self.LIST)
+        return self.spark.read.schema(self.LIST).parquet(f"{self.root}/{current.list}")
+
+    def read(self) -> DataFrame:
+        """All rows, with ``registration_year`` as their last column."""
+        folders: dict[str, list] = {}
+        for row in self.partitions().collect():  # one short row per year
+            folders.setdefault(row.folder, []).append(row.registration_year)
+        out = self.spark.createDataFrame([], T.StructType([*self.schema.fields, REGISTRATION_YEAR]))
+        for folder, years in folders.items():
+            rows = read_laid_out(self.spark, f"{self.root}/{folder}", self.schema, REGISTRATION_YEAR)
+            out = out.unionByName(rows.where(_in_years(years)))
+        return out
+
+    def update(self, applications: DataFrame) -> DataFrame:
+        """Makes the table equal ``applications``; returns each year's rows before and after.
+
+        ``replaced`` tells whether the rows differ as bags of whole rows.
+        """
+        laid = applications.select(*self.schema.names).withColumn("registration_year", year_start("registration_date"))
+        # Hashes skip NULLs, so which columns are NULL is hashed as well. Sums keep copies apart.
+        values = [*map(F.col, self.schema.names), *[F.col(c).isNull() for c in self.schema.names]]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
+        found = laid.groupBy("registration_year").agg(F.count(F.lit(1)).alias("rows"), F.concat_ws(":", *sums).alias("print"))
+        old, new = self.partitions().alias("old"), found.alias("new")
+        same = F.col("old.registration_year").eqNullSafe(F.col("new.registration_year"))
+        compared = old.join(new, same, "full_outer").select(
+            F.coalesce("new.registration_year", "old.registration_year").alias("registration_year"),
+            F.coalesce("old.rows", F.lit(0)).alias("rows_before"),
+            F.coalesce("new.rows", F.lit(0)).alias("rows_after"),
+            (~F.col("old.print").eqNullSafe(F.col("new.print"))).alias("replaced"),
+            "old.folder",
+            "new.print",
+        )
+        compared = stored(compared, "year_partitions")
+        years = [row.registration_year for row in compared.where("replaced and rows_after > 0").select("registration_year").collect()]
+        if compared.where("replaced").count():
+            folder, listed = f"years-{uuid.uuid4().hex}", f"list-{uuid.uuid4().hex}"
+            if years:
+                write_partitioned(laid.where(_in_years(years)), f"{self.root}/{folder}", "registration_year", ["wipo_status_code"])
+            entries = compared.where("rows_after > 0").select(
+                "registration_year", F.when(F.col("replaced"), folder).otherwise(F.col("folder")).alias("folder"), F.col("rows_after").alias("rows"), "print"
+            )
+            entries.coalesce(1).write.parquet(f"{self.root}/{listed}")
+            self.log.append(list=listed)
+        return compared.select("registration_year", "rows_before", "rows_after", "replaced")
+
+
+def _in_years(years: Sequence) -> Column:
+    known = F.year("registration_year").isin([first_day.year for first_day in years if first_day])
+    return known | F.col("registration_year").isNull() if None in years else known

@@ -13,7 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marklake.functions.names import NAME_RULES, NameRule, with_canonical_name
 from marklake.functions.periods import decade_of
+from marklake.schemas import PARTY_REGISTRANT
+from marklake.workspace import stored
 
 
 def newest_first(mart: DataFrame) -> DataFrame:
@@ -185,3 +188,52 @@ def cumulative_by_year(mart: DataFrame) -> DataFrame:
         F.col("count").cast("bigint").alias("count"),
         F.sum("count").over(w).cast("bigint").alias("cumulative"),
     )
+
+
+def long_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of several marts as (mart, decade, year, member, count), NULL where a mart has none."""
+    out = None
+    for name, mart in marts.items():
+        member = [c for c in mart.columns if c not in ("decade", "year", "count")]
+        columns = [F.col(c) if c in mart.columns else F.lit(None).cast("bigint").alias(c) for c in ("decade", "year")]
+        members = F.col(member[0]) if member else F.lit(None).cast("string")
+        part = mart.select(F.lit(name).alias("mart"), *columns, members.alias("member"), F.col("count").cast("bigint").alias("count"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def linked_sources(
+    sources: Mapping[str, DataFrame],
+    owner: str | None = None,
+    class_codes: Sequence[int] = (),
+    years: tuple[int, int] | None = None,
+    rules: Sequence[NameRule] = NAME_RULES,
+) -> dict[str, DataFrame]:
+    """The four sources as one dashboard choice leaves them, whichever table it was made in.
+
+    ``owner`` is a registrant's canonical name, ``class_codes`` are Nice classes and ``years``
+    the first and last year of registration. A choice keeps only matching rows of its own kind
+    (registrants, classes or applications) and, of all sources, the rows whose application has
+    one. Several choices must all be met; without any, the sources are as they were.
+    """
+    kept, matches = dict(sources), []
+    if owner is not None:
+        parties = sources["interested_party"]
+        registrant = F.coalesce(F.col("party_type_code") == PARTY_REGISTRANT, F.lit(False))
+        named = with_canonical_name(parties.where(registrant), "party_name", "__owner", rules)
+        chosen = named.where(F.col("__owner") == owner).drop("__owner")
+        kept["interested_party"] = parties.where(~registrant).unionByName(chosen)
+        matches.append(chosen)
+    if class_codes:
+        kept["cipo_classification"] = sources["cipo_classification"].where(F.col("nice_classification_code").isin(list(class_codes)))
+        matches.append(kept["cipo_classification"])
+    if years:
+        kept["application_main"] = sources["application_main"].where(F.year("registration_date").between(*years))
+        matches.append(kept["application_main"])
+    if not matches:
+        return kept
+    numbers = matches[0].select("application_number")
+    for other in matches[1:]:
+        numbers = numbers.join(other.select("application_number"), "application_number", "left_semi")
+    numbers = stored(numbers.distinct(), "linked_choice")
+    return {name: rows.join(numbers, "application_number", "left_semi") for name, rows in kept.items()}

@@ -13,7 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marklake.functions.sql import register_sql_functions
-from marklake.operators import analytics, audits, graphs, layout, marts, models, releases, reports, staging, text_mining
+from marklake.operators import (
+    analytics,
+    audits,
+    dossiers,
+    graphs,
+    joined_marts,
+    layout,
+    marts,
+    models,
+    releases,
+    reports,
+    rule_table,
+    staging,
+    text_mining,
+)
 from marklake.operators import state as state_ops
 from marklake.plans import pipeline
 from marklake.schemas import (
@@ -32,7 +46,7 @@ from marklake.sources.tables import Register, table_path
 from marklake.sources.versions import VersionedTable
 from marklake.streaming.filings import run_filing_counts
 from marklake.streaming.ingest import run_ingest_stream
-from marklake.workspace import run_folder
+from marklake.workspace import run_folder, stored
 
 DEFAULT_TOP_N = 10
 
@@ -667,3 +681,73 @@ def class_suggestion_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Nice classes of filings from 2018 on, suggested from earlier ones."""
     rows = Register(spark, root).table("examined_applications")
     return models.class_suggestion_backtest(rows, "2018-01-01", run_folder(spark, "class_suggestion_backtest"))
+
+
+def update_joined_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the marts that need a join, or count names, and brings them up to the next release.
+
+    That release lists all applications anew, and brings the rows of the raw extracts.
+    """
+    reg, folder = Register(spark, root), run_folder(spark, "update_joined_marts")
+    added = {ds.name: delimited.parse_dataset(reg.delimited_lines, ds) for ds in DATASETS}
+    applications = reg.table("next_application_main").unionByName(added["application_main"])
+    changes = joined_marts.mart_changes(reg.sources(), applications, added, reg.code_tables())
+    built = pipeline.build_marts(reg.sources(), reg.code_tables())
+    out = None
+    for mart, changed in changes.items():
+        counts = joined_marts.CountTable(spark, f"{folder}/{mart}")
+        counts.apply("first release", reports.long_marts({mart: built[mart]}))
+        before = counts.read()
+        counts.apply("next release", changed)
+        part = joined_marts.compare_counts(before, counts.read()).select(F.lit(mart).alias("mart"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def replace_changed_years(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the applications by registration year and replaces the years that the next release changes."""
+    table = layout.YearPartitions(spark, run_folder(spark, "replace_changed_years"), APPLICATION_MAIN.schema)
+    for release in _two_releases(spark, root):
+        changes = table.update(release)
+    return changes
+
+
+LINKED_CHOICES = {"owner": "Molson Canada", "class_codes": (9, 35), "years": (1990, 2009)}
+
+
+def linked_cross_filter(spark: SparkSession, root: str) -> DataFrame:
+    """All six marts as a chosen owner, two classes, two decades, and all of these leave them."""
+    reg, out = Register(spark, root), None
+    for choice, chosen in {"owner": ["owner"], "class": ["class_codes"], "decade": ["years"], "all": LINKED_CHOICES}.items():
+        narrowed = reports.linked_sources(reg.sources(), **{name: LINKED_CHOICES[name] for name in chosen})
+        rows = reports.long_marts(pipeline.build_marts(narrowed, reg.code_tables()))
+        part = stored(rows.select(F.lit(choice).alias("choice"), "*"), "linked_cross_filter")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def canonical_names_by_rule_table(spark: SparkSession, root: str) -> DataFrame:
+    """Party names matched to thousands of rules, made from the legal names of current owners."""
+    parties = Register(spark, root).interested_party
+    rules = rule_table.leading_word_rules(parties, "current_owner_legal_name")
+    matched = rule_table.match_rules(rule_table.folded_counts(parties, "party_name"), rules)
+    return matched.select("name_key", "needle", "company", "n_rows")
+
+
+def application_families(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.application_families(Register(spark, root).application_main)
+
+
+def ownership_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ownership_transfers(Register(spark, root).interested_party)
+
+
+def registration_survival(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.registration_survival(Register(spark, root).application_main, SNAPSHOT_DATE)
+
+
+def application_dossiers(spark: SparkSession, root: str) -> DataFrame:
+    """Nested records of all applications, stored and read back."""
+    reg = Register(spark, root)
+    table = VersionedTable(spark, run_folder(spark, "application_dossiers"))
+    return table.replace(dossiers.application_dossiers(reg.sources(), reg.code_tables()))

@@ -213,5 +213,6 @@ CODE_TABLES = {
 WIPO_REGISTRATION_PUBLISHED = 7
 CIPO_REGISTERED = 12
 PARTY_REGISTRANT = 2
+PARTY_CURRENT_OWNER = 10
 # WIPO stages of an application still in examination.
 WIPO_PENDING_CODES = (1, 2, 3, 4, 5, 6, 10, 11)
