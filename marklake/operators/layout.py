@@ -41,11 +41,14 @@ def write_partitioned(
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], ties: Sequence[str] = ()) -> None:
     """Replaces the table at ``path`` unpartitioned, with files holding sorted key ranges.
 
-    ``ties`` are further columns by which rows of one frequent key are spread over files.
+    ``ties`` are further columns by which rows of one frequent key are spread over files. Each
+    row group also gets a Bloom filter of the first key, so looking up one value skips those
+    whose range holds the value but no such row.
     """
     df.sparkSession.conf.set("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
     laid = df.repartitionByRange(*cluster_by, *ties).sortWithinPartitions(*cluster_by)
-    laid.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+    bloom = f"parquet.bloom.filter.enabled#{cluster_by[0]}"
+    laid.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option(bloom, "true").parquet(path)
 
 
 def read_laid_out(spark: SparkSession, path: str, source_schema: T.StructType, extra: T.StructField | None) -> DataFrame:

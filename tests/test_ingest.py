@@ -15,6 +15,7 @@ from marklake.plans import jobs, pipeline
 from marklake.schemas import CIPO_CLASSIFICATION, Dataset, _struct
 from marklake.sources import archives, delimited, files, versions
 from marklake.sources.tables import Register
+from marklake.workspace import stored
 
 D = dt.date
 TOY = Dataset("toy", _struct("id int\nc tinyint\nd date\ns string"))
@@ -139,6 +140,27 @@ def test_extract_from_paths_matches_inline(spark):
     assert sorted(os.listdir(out)) == members
 
 
+def test_one_archive_is_unpacked_by_several_tasks(spark, tmp_path, monkeypatch):
+    """Members are work units of their own; one broken member holds back its whole archive."""
+    data = {f"{i % 3}/TM_{i}.csv": bytes([65 + i % 26]) * (i * 1000) for i in range(60)}
+    whole = zipped(data)
+    at = whole.index(b"B" * 1000)
+    for name, content in (("whole", whole), ("broken", whole[:at] + b"x" + whole[at + 1 :])):
+        (tmp_path / f"{name}.zip").write_bytes(content)
+    tasks = []
+    monkeypatch.setattr(archives, "stored", lambda df, job: tasks.append(stored(df.withColumn("task", F.spark_partition_id()), job)) or tasks[-1].drop("task"))
+    for name in ("whole", "broken"):
+        paths = spark.createDataFrame([(f"{tmp_path}/{name}.zip",)], "path string")
+        got = rows(archives.extract_archive_files(paths, f"{tmp_path}/{name}"))
+        files_there = [os.path.relpath(os.path.join(d, f), f"{tmp_path}/{name}") for d, _, fs in os.walk(tmp_path / name) for f in fs]
+        if name == "whole":
+            assert {r[1]: r[2] for r in got} == {n: len(c) for n, c in data.items()}
+            assert all((tmp_path / name / n).read_bytes() == c for n, c in data.items())
+            assert tasks[1].select("task").distinct().count() > 1 and len(files_there) == len(data)
+        else:
+            assert len(got) == 1 and got[0][1] is None and "CRC" in got[0][3] and files_there == []
+
+
 def test_archive_jobs(spark, sf001):
     status = jobs.extract_archives(spark, sf001)
     failures = jobs.archive_failures(spark, sf001)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import glob
 import os
 
+import duckdb
 import pyarrow.parquet as pq
 from conftest import bag, rows
 from pyspark.sql import functions as F
 
 from marklake.functions.periods import range_bucket
+from marklake.operators.layout import write_clustered
 from marklake.plans import jobs
 from marklake.schemas import APPLICATION_MAIN, INTERESTED_PARTY, OPPOSITION_CASE
 
@@ -85,3 +87,17 @@ def test_refresh_snapshot_is_repeatable(spark, sf001):
     assert dict(rows(jobs.refresh_snapshot(spark, sf001))) == first
     assert len(first) == 10 and first["application_main"] > 0
     assert not glob.glob("/escape.csv")
+
+
+def test_lookups_skip_row_groups_without_the_name(spark, tmp_path):
+    """A name within the range of a file, but not in it, is ruled out by the Bloom filter."""
+    names = spark.range(1_000_000).selectExpr("concat('name ', id * 2) AS name", "id")
+    write_clustered(names, str(tmp_path), ["name"])
+    filters = duckdb.sql(f"SELECT bloom_filter_offset FROM parquet_metadata('{tmp_path}/*.parquet') WHERE path_in_schema = 'name'")
+    assert all(offset for (offset,) in filters.fetchall())
+    read = {}
+    for name in ("name 20000", "name 20001"):
+        plan = spark.read.parquet(str(tmp_path)).where(F.col("name") == name)._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+        read[name] = plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+    assert read["name 20000"] > 0 and read["name 20001"] == 0
