@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.llm.training import CHARACTERS, Adam, character_codes, joined_spans, sigmoid
+from marklake.llm.training import CHARACTERS, Adam, character_codes, joined_spans, overlap_test, sigmoid
 from marklake.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -64,7 +64,7 @@ def passes_luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[Span]:
     """Matches of the fixed patterns, by kind and then start."""
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0]) if len(m[0]) < 40 else ""
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -306,8 +306,10 @@ def _plausible(text: str, span: Span) -> bool:
     """Whether a tagged span has what its kind needs, whatever its exact form."""
     kind, start, end = span
     value = text[start:end]
-    digits = sum(c.isdigit() for c in value)
-    return {"email": "@" in value and len(value) > 5, "ip": digits > 3, "card": digits > 11, "phone": digits > 6}[kind]
+    digits = "".join(c for c in value if c in "0123456789")
+    if kind == "card":
+        return len(digits) > 11 and passes_luhn(digits)
+    return {"email": "@" in value and len(value) > 5, "ip": len(digits) > 3, "phone": len(digits) > 6}[kind]
 
 
 def _scan(batches: Iterator[pd.DataFrame], tagger: Tagger) -> Iterator[pd.DataFrame]:
@@ -316,7 +318,8 @@ def _scan(batches: Iterator[pd.DataFrame], tagger: Tagger) -> Iterator[pd.DataFr
         base = [pattern_spans(text) for text in texts]
         every = []
         for text, known, tagged in zip(texts, base, tagged_spans(texts, tagger), strict=True):
-            new = [s for s in tagged if _plausible(text, s) and not any(a < s[2] and s[1] < b for _, a, b in known)]
+            overlaps = overlap_test(known)
+            new = [s for s in tagged if _plausible(text, s) and not overlaps(*s[1:])]
             every.append(sorted([*known, *new], key=lambda s: (KINDS.index(s[0]), s[1])))
         counts = {f"n_{kind}": [sum(s[0] == kind for s in known) for known in base] for kind in KINDS}
         digests = [sha256(joined_spans(known).encode()).hexdigest() for known in base]

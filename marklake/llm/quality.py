@@ -233,7 +233,10 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def document_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the features of every whole text; NULL counts as empty."""
+    """``doc_id`` and the features of every whole text, one row per input row.
+
+    A NULL text counts as empty. Ids must be whole numbers; they may be NULL or repeat.
+    """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(_feature_rows, "doc_id bigint, " + ", ".join(f"{f} double" for f in FEATURES))
 
@@ -255,11 +258,12 @@ def train_quality_model(features: DataFrame, labels: DataFrame, sample_rows: int
 def with_quality_scores(features: DataFrame, model: AdditiveModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.scores(batch[FEATURES].to_numpy(float))})
+            values = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in FEATURES])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(values))], ["doc_id", "score"])
 
-    return features.mapInPandas(score, "doc_id bigint, score double")
+    return features.mapInArrow(score, "doc_id bigint, score double")
 
 
 def _good_rows(batches: Iterator[pa.RecordBatch], model: AdditiveModel, text_col: str, least: float) -> Iterator[pa.RecordBatch]:
@@ -270,7 +274,11 @@ def _good_rows(batches: Iterator[pa.RecordBatch], model: AdditiveModel, text_col
 def keep_good_documents(
     docs: DataFrame, labels: DataFrame, least_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without the rows that score below ``least_score``; kept rows are unchanged."""
+    """``docs`` without the rows that score below ``least_score``; kept rows are unchanged.
+
+    Every row is judged by its own text, so NULL and repeated ids do no harm. NULL and empty
+    texts get the score of an empty text. Labels of repeated ids count for each of their rows.
+    """
     model = train_quality_model(stored(document_features(docs, id_col, text_col), JOB), labels)
     return docs.mapInArrow(partial(_good_rows, model=model, text_col=text_col, least=least_score), docs.schema)
 

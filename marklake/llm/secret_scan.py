@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and a character network for what they miss.
 
 Patterns find assigned passwords and tokens, access key ids and long hexadecimal strings.
-Every other long token with letters and digits is a candidate. A convolutional network reads
+Every other token of twelve characters or more is a candidate. A convolutional network reads
 its characters and those around it, and gives the probability that it is a secret. It is
 trained in numpy on labelled findings; part of them are held back to calibrate its
 probabilities and to choose the highest threshold that still finds the wanted share of the
@@ -23,14 +23,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.llm.training import CHARACTERS, Adam, character_codes, joined_spans, sigmoid
+from marklake.llm.training import CHARACTERS, Adam, character_codes, joined_spans, overlap_test, sigmoid
 from marklake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"(?ai)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+")
 BEFORE, INSIDE, AFTER = 24, 48, 8
 WIDTH = 5
 
@@ -143,35 +143,54 @@ def train_secret_network(
     return SecretNetwork(p, float(slope), float(shift), float(secrets[int((1 - recall) * len(secrets))]))
 
 
-def example_findings(n: int = 6000, seed: int = 1) -> list[Finding]:
+#: Keys by their characters; only long ones can be told from words.
+KEY_SHAPES = {
+    "mixed": (string.ascii_letters + string.digits, 12),
+    "base64": (string.ascii_letters + string.digits + "+/_-", 16),
+    "lower": (string.ascii_lowercase + string.digits, 12),
+    "upper hex": (string.digits + "ABCDEF", 16),
+    "letters": (string.ascii_letters, 16),
+}
+PREFIXES = ("", "", "", "sk-", "ghp_", "pk_live_", "xoxb-")
+
+# Beginnings, middles and ends of syllables in several European languages.
+# Some syllables lack a vowel, as where an accented letter ends a token.
+ONSETS = "b bl br c ch d dr f fl g gr h j k kr l m n p pf pr qu r s sch sh st str t th tr v w wh z zw".split()
+VOWELS = ["", "", "", *"a e i o u y a e i o u ai au ea ei eu ie io oi oo ou".split()]
+CODAS = ["", "", "", *"ble ch cht ck ft ht l ll m n nd ng ns nt ng pf r rd rs rt s ss st t th tz x".split()]
+
+
+def example_findings(n: int = 12000, seed: int = 1, shape: str | None = None) -> list[Finding]:
     """Labelled findings made up for training: random keys in code and prose, and look-alikes.
 
-    Look-alikes are names with numbers, file paths, dates, hosts and identifiers.
+    Keys have one of ``KEY_SHAPES``, or the one given. Look-alikes are long words, names with
+    numbers, file paths, dates, hosts and identifiers.
     """
     draw = random.Random(seed)
-    consonants, vowels = "bcdfghklmnprstvwz", "aeiou"
 
-    def word() -> str:
-        return "".join(draw.choice(consonants) + draw.choice(vowels) for _ in range(draw.randint(1, 4)))
+    def word(most: int = 4) -> str:
+        return "".join(draw.choice(ONSETS) + draw.choice(VOWELS) + draw.choice(CODAS) for _ in range(draw.randint(1, most)))
 
     def key() -> str:
-        alphabet = draw.choice([string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/_-"])
-        return draw.choice(["", "", "sk-", "ghp_", "pk_live_", "xoxb-"]) + "".join(draw.choices(alphabet, k=draw.randint(20, 60)))
+        alphabet, least = KEY_SHAPES[shape or draw.choice(list(KEY_SHAPES))]
+        return draw.choice(PREFIXES) + "".join(draw.choices(alphabet, k=draw.randint(least, 60)))
 
     def look_alike() -> str:
-        number, words = str(draw.randint(1, 10 ** draw.randint(1, 9))), [word() for _ in range(draw.randint(2, 5))]
+        number, words = str(draw.randint(1, 10 ** draw.randint(1, 15))), [word() for _ in range(draw.randint(2, 5))]
         date = f"20{draw.randint(10, 29)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"
         name = draw.choice("-_/").join(words)
-        return draw.choice([f"{name}-{number}", f"/{name}/{number}", f"{date}_{name}", f"{name.title()}{number}", "".join(words) + number])
+        long = draw.choice([str.lower, str.title, str.upper])(word(9))
+        shapes = [f"{name}-{number}", f"/{name}/{number}", f"{date}_{name}", f"{name.title()}{number}", "".join(words) + number, name, number, date + "-" + number]
+        return draw.choice([long, draw.choice(shapes)])
 
     out = []
     while len(out) < n:
-        secret = draw.random() < 0.5
+        secret = draw.random() < 0.4
         value = key() if secret else look_alike()
-        lead = draw.choice(["key: ", "auth=", 'credential = "', "Bearer ", "", "id=", "see ", "file "])
+        lead = draw.choice(["key: ", "auth=", 'credential = "', "Bearer ", "", "", "", "id=", "see ", "file "])
         before = " ".join(word() for _ in range(draw.randint(0, 6))) + " " + lead
-        text = before + value + draw.choice(['"', " ", ".", "\n", ""]) + " ".join(word() for _ in range(draw.randint(0, 4)))
-        if len(value) >= 16:
+        text = before + value + draw.choice(['"', " ", ".", ", ", "\n", ""]) + " ".join(word() for _ in range(draw.randint(0, 4)))
+        if len(value) >= 12:
             out.append(Finding(text, len(before), len(before) + len(value), secret))
     return out
 
@@ -188,8 +207,9 @@ def _scan(batches: Iterator[pd.DataFrame], network: SecretNetwork) -> Iterator[p
             text = text or ""
             base = pattern_spans(text)
             spans.append(base)
+            overlaps = overlap_test(base)
             for m in CANDIDATE.finditer(text):
-                if not any(start < m.end() and m.start() < end for _, start, end in base):
+                if not overlaps(*m.span()):
                     for codes in _windows(text, *m.span()):
                         windows.append(codes)
                         owners.append((row, *m.span()))

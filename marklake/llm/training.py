@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -40,3 +41,21 @@ class Adam:
 def joined_spans(spans: Iterable[tuple[str, int, int]]) -> str:
     """Spans as kind:start:end, joined by commas."""
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
+
+def overlap_test(spans: Iterable[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a stretch overlaps any of the spans, which takes a binary search."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted(span[1:] for span in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and ends[before - 1] > start
+
+    return overlaps

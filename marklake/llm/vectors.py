@@ -40,8 +40,11 @@ def rotation(dims: int) -> np.ndarray:
 
 
 def cell_plan(rows: int, threshold: float, recall: float) -> tuple[int, int]:
-    """(bits per cell, sets of cells) for the wanted recall of pairs at the threshold."""
-    bits = max(0, round(log2(max(rows, 1) / CELL_ROWS)))
+    """(bits per cell, sets of cells) for the wanted recall of pairs at the threshold.
+
+    With no bits there is one cell, in which every vector meets every other.
+    """
+    bits = 0 if recall >= 1 else max(0, round(log2(max(rows, 1) / CELL_ROWS)))
     together = (1 - acos(threshold) / pi) ** bits
     return bits, 1 if bits == 0 else ceil(log(1 - recall) / log(1 - together))
 
@@ -129,7 +132,8 @@ def near_duplicate_vectors(
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable by links) and ``kept``, whether that is the
     row's own. No pair below the threshold is linked; at least ``recall`` of the others are
-    found. Vectors that are NULL, empty or zero, or hold NULL or non-finite components, link
+    expected to be found. With a ``recall`` of 1 all pairs are compared by their codes, at a
+    cost that grows with the square of the rows. Rows that repeat an id count one by one. Vectors that are NULL, empty or zero, or hold NULL or non-finite components, link
     with nothing, like rows without an id. Vectors of different lengths never link.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
@@ -138,8 +142,9 @@ def near_duplicate_vectors(
     keyed = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
     keys = ["key", "key2"]
     keyed = keyed.withColumns({"key": F.xxhash64("vector"), "key2": F.xxhash64(F.lit(1), "vector")})
-    distinct = keyed.where("usable").groupBy(*keys, "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    distinct = stored(distinct, JOB)
+    distinct = keyed.where("usable").groupBy(*keys, "vector").agg(F.min("id").alias("name"), F.count(F.lit(1)).alias("copies"))
+    # Ids may repeat, so distinct vectors are told apart by a number of their own.
+    distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), JOB)
 
     bits, sets = cell_plan(distinct.count(), threshold, recall)
     schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in distinct.schema)}, code binary, factor double, cells array<bigint>"
@@ -163,7 +168,9 @@ def near_duplicate_vectors(
     groups = connected_components(distinct.select(F.col("id").alias("node")), edges)
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     labelled = distinct.join(groups.withColumnRenamed("node", "id"), "id").join(counts, "id")
-    labelled = stored(labelled.select(*keys, (F.col("n_links") + F.col("copies") - 1).alias("links"), "component"), JOB)
+    labelled = stored(labelled.select(*keys, "name", (F.col("n_links") + F.col("copies") - 1).alias("links"), "component"), JOB)
+    names = stored(labelled.groupBy("component").agg(F.min("name").alias("smallest")), JOB)
+    labelled = stored(labelled.join(names, "component").select(*keys, "links", F.col("smallest").alias("component")), JOB)
     out = keyed.select("id", "usable", *keys).join(labelled, keys, "left")
     component = F.when(F.col("usable"), F.col("component")).otherwise(F.col("id"))
     return out.select(

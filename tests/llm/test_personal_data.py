@@ -91,3 +91,12 @@ def test_gradients_match_differences():
             losses.append(tagger.loss_and_gradients(codes, tags)[0])
         tagger.parameters[name][at] += 1e-5
         assert abs((losses[0] - losses[1]) / 2e-5 - g[at]) < 1e-4
+
+
+def test_long_digit_runs_and_checked_cards(spark):
+    """Made-up numbers: an address behind thousands of zeros, and cards with a wrong last digit."""
+    texts = ["0" * 6000 + "1.2.3.4", "9" * 6000 + ".2.3.4", "card 4000 0000 0000 0003 or 4000000000000003", None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = find_personal_data(frame).orderBy("doc_id").collect()
+    assert [r.n_ip for r in rows] == [1, 0, 0, 0]
+    assert "card" not in rows[2].spans

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marklake.llm import quality
 from marklake.llm.quality import (
     FEATURES,
     document_features,
@@ -52,3 +53,10 @@ def test_odd_rows(spark):
     assert keep_good_documents(frame, none).count() == 4
     assert sorted(keep_good_documents(frame, one_class).collect(), key=str) == sorted(frame.collect(), key=str)
     assert keep_good_documents(frame.limit(0), one_class).count() == 0
+
+
+def test_ids_keep_all_digits_beside_a_null(spark):
+    docs = spark.createDataFrame([(9007199254740993, "some words."), (None, "more words.")], "doc_id long, text string")
+    model = quality.fit_additive_model(np.zeros((2, len(quality.FEATURES))), np.array([0.0, 1.0]))
+    scored = quality.with_quality_scores(quality.document_features(docs), model)
+    assert {r.doc_id for r in scored.collect()} == {9007199254740993, None}
