@@ -42,6 +42,18 @@ CLOSES_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol "
     "p pre section table ul".split()
 )
+#: Opening one of these ends an open element of the second column, within one of the third.
+IMPLIED_ENDS = {
+    tag: (frozenset(ended.split()), frozenset(within.split()))
+    for tags, ended, within in (
+        ("li", "li", "ul ol menu"),
+        ("dt dd", "dt dd", "dl"),
+        ("td th", "td th", "tr table"),
+        ("tr", "tr", "table"),
+        ("option", "option", "select datalist"),
+    )
+    for tag in tags.split()
+}
 LEFT_OUT_TAGS = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split())
 #: Parts of class names, ids and roles that mark an element as something other than main text.
 LEFT_OUT_NAMES = frozenset(
@@ -117,6 +129,15 @@ def page_blocks(html: str) -> Iterator[Block]:
             depth = len(stack) - 1 - stack[::-1].index("p")
             if depth + 1 > skipping and INLINE.issuperset(stack[depth + 1 :]):
                 del stack[depth:], labels[depth:]
+        if tag in IMPLIED_ENDS:
+            ended, within = IMPLIED_ENDS[tag]
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth] in within:
+                    break
+                if stack[depth] in ended:
+                    del stack[depth:], labels[depth:]
+                    skipping = 0 if depth < skipping else skipping
+                    break
         if tag in VOID or token["attributes"].endswith("/") and tag in INLINE:
             continue
         leave = not skipping and _left_out(tag, token["attributes"], stack)
@@ -129,8 +150,13 @@ def page_blocks(html: str) -> Iterator[Block]:
         yield from block()
 
 
-def content_paths(blocks: list[Block], threshold: float = 0.1) -> set[tuple[str, ...]]:
-    """Paths whose smoothed, fused text ratio is at least ``threshold`` of the best one's."""
+def content_paths(blocks: list[Block], threshold: float = 0.1, within: float = 0.01) -> set[tuple[str, ...]]:
+    """Paths whose text ratio earns them a place in the main text.
+
+    A path is content if its smoothed ratio, or that of a path beside it, is at least
+    ``threshold`` of the page's best. Paths further down in a container of such a path, like
+    the items of its lists, need ``within`` of the best for themselves.
+    """
     sizes: dict[tuple[str, ...], list[float]] = {}
     for path, text in blocks:
         total = sizes.setdefault(path, [0.0, 0.0])
@@ -146,13 +172,16 @@ def content_paths(blocks: list[Block], threshold: float = 0.1) -> set[tuple[str,
             near = paths[max(i - 1, 0) : i + 2]
             smooth[path] = max(ratios[path], sum(ratios[p] for p in near) / len(near))
     best = {container: max(smooth[p] for p in paths) for container, paths in containers.items()}
-    fused = {}
+    top = max(best.values(), default=0.0)
+    content = set()
     for path, ratio in smooth.items():
         # The page's root and body hold everything, so they say nothing about a path.
         outer = sum(label.split(".")[0] in ("html", "body") for label in path)
-        fused[path] = max([ratio, *(best.get(path[:k], 0.0) for k in range(outer + 1, len(path)))])
-    least = threshold * max(fused.values(), default=0.0)
-    return {path for path, ratio in fused.items() if ratio >= least}
+        around = [best.get(path[:k], 0.0) for k in range(outer + 1, len(path))]
+        beside = around[-1] if around else 0.0
+        if max(ratio, beside) >= threshold * top or ratio >= within * top and max(around, default=0.0) >= threshold * top:
+            content.add(path)
+    return content
 
 
 def main_text(html: str | None) -> str:

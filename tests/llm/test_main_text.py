@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from marklake.llm.main_text import extract_main_text, main_text
@@ -37,6 +39,28 @@ def test_layouts(page):
     assert main_text(page).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize("menu", [MENU, MENU.replace("</li>", ""), "<table><tr><td>Home<td>News<tr><td>Shop</table>", "<dl><dt>Home<dd>News</dl>"])
+def test_ratios_decide_without_names(menu):
+    """Nothing but the text on its paths tells the article from the lists around it."""
+    items = "<ul><li>A list item of the article, with a comma.<li>One more such item, with a stop at its end.</ul>"
+    page = f"<html><body><div>{menu}</div><div><div>{BODY}{items}</div></div><div>{menu}(c) a site</div></body></html>"
+    found = main_text(page).split("\n")
+    assert found == [*ARTICLE, "A list item of the article, with a comma.", "One more such item, with a stop at its end."]
+
+
+def test_weak_paths_go_inside_an_article_too():
+    """A marked article with a list of links, none of which a name gives away."""
+    links = "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(9))
+    long = "".join(f"<p>Paragraph {i} of this page, as others, goes on for a while; then it ends, at last, with a stop.</p>" for i in range(9))
+    assert "Page 1" not in main_text(f"<article>{long}<div><ul>{links}</ul></div></article>")
+
+
+def test_unclosed_items_take_little_time():
+    began = time.monotonic()
+    found = main_text("<ul>" + "<li>An item, with text." * 10_000 + "</ul><table>" + "<tr><td>A cell, with text." * 10_000)
+    assert found.count("\n") == 19_999 and time.monotonic() - began < 5
+
+
 def test_sample_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     rows = extract_main_text(pages).collect()
