@@ -72,9 +72,11 @@ def _rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
         docs.select(F.explode("words").alias("w")).select(F.lower("w").alias("word")).join(block, "word")
         for block in _blocks(vocabulary, F.length("word") + 16, "word")
     ]
-    counts = _union(found, vocabulary).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    ranked = words.join(counts, "word", "left").groupBy("window", "length")
-    rarest = ranked.agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")).alias("rarest"))
+    seen = _union(found, vocabulary).select("word", F.lit(1).alias("n"))
+    counts = stored(seen.unionByName(vocabulary.withColumn("n", F.lit(0))).groupBy("word").agg(F.sum("n").alias("n")), JOB)
+    # Frequent words are in most windows, so windows must not be dealt out by their words.
+    ranked = _union([words.join(block, "word") for block in _blocks(counts, F.length("word") + 24, "word")], words.withColumn("n", F.lit(0).cast("bigint")))
+    rarest = ranked.groupBy("window", "length").agg(F.min(F.struct("n", "word", "offset")).alias("rarest"))
     return stored(rarest.select("window", "length", F.col("rarest.word").alias("rare"), "rarest.offset"), JOB)
 
 
