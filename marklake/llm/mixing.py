@@ -62,9 +62,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_
 
 
 def with_draw_keys(docs: DataFrame, id_col: str, quality: Column, seed: int) -> DataFrame:
-    """Adds ``draw``, from 0 to 1 and ascending in the exponential key -ln(u) / quality."""
+    """Adds ``draw``, from 0 to 1 and ascending in the exponential key k = -ln(u) / quality.
+
+    It is k / (1 + k), which tells even the keys of very low weights apart.
+    """
     uniform = (F.xxhash64(F.col(id_col), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
-    return docs.withColumn("draw", 1 - F.pow(uniform, 1 / quality))
+    key = -F.ln(uniform) / quality
+    return docs.withColumn("draw", key / (1 + key))
 
 
 def _boundary(sums: DataFrame, by: str) -> DataFrame:
@@ -147,7 +151,9 @@ def mix_sources(
     return taken.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epochs: int = 3, seed: int = 1) -> DataFrame:
+def take_mix(
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epochs: int = 3, seed: int = 1, quality: Column | None = None
+) -> DataFrame:
     """The rows of ``docs`` that the mix takes, with ``size``, ``source_size``, ``target`` and ``taken``.
 
     Like ``mix_sources``, with all columns of ``docs`` but those replaced by the four.
@@ -155,7 +161,7 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epochs:
     """
     added = ("size", "source_size", "target", "taken", "draw")
     sized = docs.drop(*added).withColumn("size", word_count("text"))
-    sized = with_draw_keys(sized, "doc_id", letter_share("text"), seed)
+    sized = with_draw_keys(sized, "doc_id", letter_share("text") if quality is None else quality, seed)
     plan = draw_plan(stored(sized.select("source", "size", "draw"), JOB), weights, most_epochs)
     return with_taken(sized, plan).where("taken > 0").drop("draw")
 

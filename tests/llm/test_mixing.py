@@ -7,7 +7,9 @@ from collections import defaultdict
 
 import pytest
 
-from marklake.llm.mixing import mix_sources, take_mix
+from pyspark.sql import functions as F
+
+from marklake.llm.mixing import mix_sources, take_mix, with_draw_keys
 
 
 def expected_targets(sizes, weights=(1, 2, 3)):
@@ -68,3 +70,15 @@ def test_better_documents_are_drawn_more_often(spark):
     for r in mix_sources(frame, weights=(1, 1)).where("doc_id < 5000").collect():
         taken[r.doc_id % 2] += r.taken
     assert taken[1] > 1.2 * taken[0]
+
+
+def test_low_weights_do_not_tie(spark):
+    keys = with_draw_keys(spark.range(100_000), "id", F.lit(0.05), 1)
+    assert keys.select("draw").distinct().count() == 100_000 and keys.where("draw <= 0 or draw >= 1").count() == 0
+
+
+def test_a_given_weight_decides(spark):
+    docs = [(i, "some words", "big", 1.0 if i % 2 else 0.1) for i in range(2000)] + [(5000, "a b " * 2000, "a", 1.0)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, rated double")
+    taken = [r.doc_id % 2 for r in take_mix(frame, weights=(4, 1), quality=F.col("rated")).where("taken > 0 and doc_id < 5000").collect()]
+    assert sum(taken) > 3 * (len(taken) - sum(taken)) > 0
