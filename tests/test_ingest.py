@@ -209,7 +209,11 @@ def test_readers_see_whole_releases(spark, sf001, tmp_path, monkeypatch):
     first, second = "2024-03-06", "2024-06-05"
     counts = dict(rows(pipeline.refresh_snapshot(spark, reg.landed_archives, reg.code_tables(), str(tmp_path), first)))
     write = pipeline.write_marts
-    monkeypatch.setattr(pipeline, "write_marts", lambda *args: exec("raise OSError('stopped')"))
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(pipeline, "write_marts", stop)
     landed = reg.table("next_landed_archives")
     for _ in range(2):
         try:
