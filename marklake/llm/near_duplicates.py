@@ -15,7 +15,8 @@ overlap in at least ``o`` shingles, their first ``size - o + 1`` shingles share
 Documents meeting in a shingle are not paired with each other. Each is first compared with
 the one that shares most of its content, the hub, which unites large groups of copies in as
 many comparisons as members. Only documents still outside their hub's group are then
-compared with the others, behind a bound on the overlap from 1,024-bit set digests.
+compared with the others, if what they share with any document can be enough for the
+smallest of them, and behind a bound on the overlap from 1,024-bit set digests.
 """
 
 from __future__ import annotations
@@ -182,13 +183,15 @@ def _remaining_pairs(postings: DataFrame, heads: DataFrame, labels: DataFrame, s
     """Pairs of different groups that share a prefix token and may still be similar enough."""
     grouped = postings.join(labels, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     leaders = heads.join(labels.withColumnRenamed("id", "hub"), "hub", "left")
-    leaders = stored(leaders.select("token", F.coalesce("component", "hub").alias("leader")), JOB)
-    grouped = stored(grouped, JOB)
-    outside = stored(grouped.join(leaders, "token").where(F.col("group") != F.col("leader")).drop("leader"), JOB)
+    leaders = stored(leaders.select("token", "smallest", F.coalesce("component", "hub").alias("leader")), JOB)
+    # Pages that share a template but have much text of their own reach no partner at all.
+    in_reach = F.col("shared") * (100 + percent) >= (F.col("n") + F.col("smallest")) * percent
+    reaching = stored(stored(grouped, JOB).join(leaders, "token").where(in_reach).drop("smallest"), JOB)
+    outside = reaching.where(F.col("group") != F.col("leader"))
     open_tokens = stored(outside.select("token").distinct(), JOB)
     digests = sets.select("id", *DIGEST)
     a = stored(outside.join(digests, "id"), JOB).alias("a")
-    b = stored(grouped.join(open_tokens, "token").join(digests, "id"), JOB).alias("b")
+    b = stored(reaching.join(open_tokens, "token").join(digests, "id"), JOB).alias("b")
     sizes = F.col("a.n") + F.col("b.n")
     differing = sum((F.bit_count(F.col(f"a.{d}").bitwiseXOR(F.col(f"b.{d}"))) for d in DIGEST), F.lit(0))
     near = (
@@ -231,8 +234,8 @@ def near_duplicate_groups(
     )
     postings = _rare_prefixes(sets, percent)
     centre = F.max(F.struct((F.col("shared") / F.col("n")).alias("share"), (-F.col("id")).alias("id")))
-    heads = postings.groupBy("token").agg(centre.alias("centre"), F.count(F.lit(1)).alias("members"))
-    heads = stored(heads.where("members > 1").select("token", (-F.col("centre.id")).alias("hub")), JOB)
+    heads = postings.groupBy("token").agg(centre.alias("centre"), F.count(F.lit(1)).alias("members"), F.min("n").alias("smallest"))
+    heads = stored(heads.where("members > 1").select("token", "smallest", (-F.col("centre.id")).alias("hub")), JOB)
     to_hub = postings.join(heads, "token").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     links = stored(_verified(stored(to_hub.distinct(), JOB), sets, percent), JOB)
     nodes = sets.select(F.col("id").alias("node"))

@@ -283,6 +283,21 @@ def keep_good_documents(
     return docs.mapInArrow(partial(_good_rows, model=model, text_col=text_col, least=least_score), docs.schema)
 
 
+def add_quality_scores(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
+    """``docs`` with the score of every row's own text, from 0 to 1, in ``score_col``.
+
+    A column of that name is replaced. NULL texts get the score of an empty text.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = pa.array(model.scores(text_features(batch.column(text_col))), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, score_col])
+
+    rest = docs.drop(score_col)
+    return rest.mapInArrow(score, rest.withColumn(score_col, F.lit(0.0)).schema)
+
+
 def held_out(id_col: str | Column) -> Column:
     """A fixed third of the ids, never learnt from."""
     return F.crc32(F.col(id_col).cast("string")) % 3 == 1

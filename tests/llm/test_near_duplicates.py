@@ -66,6 +66,17 @@ def test_groups_equal_all_pairs(spark, size, percent):
     assert got == brute_force(docs, size, percent)
 
 
+def test_pages_of_one_template(spark):
+    """Much of each page is the same; only pages with few words of their own are near duplicates."""
+    draw = random.Random(8)
+    template = [f"t{i}" for i in range(200)]
+    pages = [(i, " ".join(template + [f"own{i}x{k}" for k in range(draw.randrange(5, 70))])) for i in range(80)]
+    got = near_duplicate_groups(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    want = brute_force(pages, 5, 80)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert 20 < len({group for _, group in want.values()}) < 80
+
+
 def test_sample_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, 4, 85).collect()}

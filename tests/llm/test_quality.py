@@ -55,6 +55,15 @@ def test_odd_rows(spark):
     assert keep_good_documents(frame.limit(0), one_class).count() == 0
 
 
+def test_scores_beside_all_columns(spark):
+    docs = spark.createDataFrame([(1, "some words.", 7.0), (None, None, 8.0), (1, "", 9.0)], "doc_id long, text string, quality_score double")
+    model = quality.fit_additive_model(text_features(pa.array(["some words.", ""])).repeat(50, axis=0), np.repeat([1.0, 0.0], 50))
+    scored = quality.add_quality_scores(docs, model)
+    assert scored.columns == docs.columns and quality.add_quality_scores(docs.limit(0), model).count() == 0
+    good, null, empty = (r.quality_score for r in sorted(scored.collect(), key=lambda r: -len(r.text or "")))
+    assert 1 > good > 0.5 > null == empty > 0
+
+
 def test_ids_keep_all_digits_beside_a_null(spark):
     docs = spark.createDataFrame([(9007199254740993, "some words."), (None, "more words.")], "doc_id long, text string")
     model = quality.fit_additive_model(np.zeros((2, len(quality.FEATURES))), np.array([0.0, 1.0]))
