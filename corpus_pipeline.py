@@ -44,8 +44,15 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with the number of words taken of each."""
-    return mixing.take_mix(docs)
+    """The documents that the mix takes, better ones first, with the number of words taken of each.
+
+    Few bad documents are left to learn from by now, so the quality model is learnt from the
+    table ``documents``.
+    """
+    features = stored(quality.document_features(read_table(spark, folder, "documents")), "corpus-pipeline")
+    labels = read_table(spark, folder, "labels").where(~quality.held_out("doc_id"))
+    scored = stored(quality.add_quality_scores(docs, quality.train_quality_model(features, labels)), "corpus-pipeline")
+    return mixing.take_mix(scored, quality=F.greatest("quality_score", F.lit(0.01)))
 
 
 STAGES = [
