@@ -136,3 +136,15 @@ def test_watched_marks(spark):
                 if share >= 0.6:
                     want.append((i + 100, a, j, b, share))
     assert bag(rows(watch_new_filings(old, new))) == bag(want)
+
+
+def test_watched_marks_that_only_meet_are_dropped_at_once(spark):
+    """Made-up marks with a common ending: no step after the join that brings them together handles all pairs."""
+    names = [f"{a}{b}{a} tailored" for a in "bcdfg" for b in "aeiou"]
+    schema = "application_number long, mark_verbal_element_text string, wipo_status_code int, cipo_status_code int"
+    old = spark.createDataFrame([(i, t, 7, 12) for i, t in enumerate(names)], schema)
+    new = spark.createDataFrame([(i + 100, t, 1, 1) for i, t in enumerate(names)], schema)
+    found = watch_new_filings(old, new)
+    assert found.where("new_text = watched_text and similarity = 1").count() == len(names)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "array_intersect" not in plan
