@@ -7,6 +7,7 @@ import unicodedata
 
 from conftest import bag, rows
 
+from marklake.operators.text_mining import similar_mark_pairs
 from marklake.plans import jobs
 
 
@@ -76,3 +77,13 @@ def test_mark_word_frequency_match_brute_force(spark, odd):
         ranked = sorted(words, key=lambda x: (-x[1], x[0].encode()))[:20]
         want += [(d, w, n, i) for i, (w, n) in enumerate(ranked, start=1)]
     assert bag(rows(jobs.mark_word_frequency(spark, odd))) == bag(want)
+
+
+def test_similar_mark_pairs_are_not_shuffled_once_expanded(spark):
+    """Made-up marks held by many applications: every pair comes once, without a step that removes repeats."""
+    held = [(i, ("Lorinda", "LORINDO", "lorind")[i % 3]) for i in range(60)]
+    apps = spark.createDataFrame(held + held[:9], "application_number long, mark_verbal_element_text string")
+    found = similar_mark_pairs(apps)
+    want = [(a, b, s.lower(), t.lower()) for a, s in held for b, t in held if a < b and s.lower() != t.lower()]
+    assert bag(rows(found)) == bag(want)
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
