@@ -47,11 +47,13 @@ def mixed_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """The documents that the mix takes, better ones first, with the number of words taken of each.
 
     Few bad documents are left to learn from by now, so the quality model is learnt from the
-    table ``documents``.
+    table ``documents``. Texts are scored by SQL expressions, like all else in the mix.
     """
-    features = stored(quality.document_features(read_table(spark, folder, "documents")), "corpus-pipeline")
+    features = quality.add_features(read_table(spark, folder, "documents")).select("doc_id", *quality.FEATURES)
     labels = read_table(spark, folder, "labels").where(~quality.held_out("doc_id"))
-    scored = stored(quality.add_quality_scores(docs, quality.train_quality_model(features, labels)), "corpus-pipeline")
+    model = quality.train_quality_model(features, labels)
+    scored = quality.add_features(docs).withColumn("quality_score", model.score_column())
+    scored = stored(scored.select(*docs.columns, "quality_score"), "corpus-pipeline")
     return mixing.take_mix(scored, quality=F.greatest("quality_score", F.lit(0.01)))
 
 

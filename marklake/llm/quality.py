@@ -102,6 +102,54 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.concatenate(out)
 
 
+def add_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``FEATURES`` of ``text_features``, counted by SQL expressions.
+
+    For jobs that stay out of Python. Words and lines are columns first, so each text is
+    split once.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    space = r"\x20\x09-\x0D"
+
+    def count(characters: str) -> Column:
+        return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+
+    def hashes(pattern: str) -> Column:
+        lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+        return F.transform(F.filter(F.split(lower, pattern), lambda x: x != ""), lambda x: F.xxhash64(x))
+
+    def share(part: Column, of: Column) -> Column:
+        return part / F.greatest(of, F.lit(1))
+
+    def distinct(entries: Column) -> Column:
+        return F.when(F.size(entries) == 0, 1.0).otherwise(share(F.size(F.array_distinct(entries)), F.size(entries)))
+
+    def longer(run: Column, word: Column) -> Column:
+        same = F.when(run["word"] == word, run["length"] + 1).otherwise(1)
+        return F.struct(word.alias("word"), same.alias("length"), F.greatest(run["most"], same).alias("most"))
+
+    inked = F.octet_length(F.regexp_replace(text, f"[{space}]+", ""))
+    split = docs.select("*", hashes(f"[{space}]+").alias("_words"), hashes("\n").alias("_lines"), inked.alias("_inked"))
+    words, lines, inked = F.col("_words"), F.col("_lines"), F.col("_inked")
+    none = F.struct(F.lit(0).cast("bigint").alias("word"), F.lit(0).alias("length"), F.lit(0).alias("most"))
+    commonest = F.aggregate(F.sort_array(words), none, longer, lambda run: run["most"])
+    n = F.size(words)
+    symbols = r"\x00-\x08\x0E-\x1F#$%&*+/<=>@\[\\\]^_`{|}~\x7F"
+    columns = [
+        F.log1p(n),
+        share(inked, n),
+        share(count("A-Z"), inked),
+        share(count("0-9"), inked),
+        share(count(symbols), inked),
+        share(count(r".,;:!?'\"()\-"), n),
+        distinct(words),
+        share(commonest, n),
+        distinct(lines),
+        F.log1p(share(n, F.size(lines))),
+    ]
+    return split.select(*docs.columns, *[c.cast("double").alias(name) for c, name in zip(columns, FEATURES, strict=True)])
+
+
 class AdditiveModel(NamedTuple):
     """Log-odds as a base value plus one table entry per feature and per feature pair."""
 
@@ -124,6 +172,20 @@ class AdditiveModel(NamedTuple):
     def scores(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-self.log_odds(features)))
 
+    def score_column(self) -> Column:
+        """``scores`` as an SQL expression over columns named like ``FEATURES``."""
+
+        def place(feature: str, edges: np.ndarray) -> Column:
+            return F.size(F.filter(F.lit(edges), lambda edge: edge <= F.col(feature))) if len(edges) else F.lit(0)
+
+        odds = F.lit(self.base)
+        for feature, edges, table in zip(FEATURES, self.edges, self.tables, strict=True):
+            odds += F.get(F.lit(table), place(feature, edges))
+        for (i, j), grid in zip(self.pairs, self.grids, strict=True):
+            row, column = (place(FEATURES[k], self.coarse_edges[k]) for k in (i, j))
+            odds += F.get(F.lit(grid.ravel()), row * grid.shape[1] + column)
+        return 1 / (1 + F.exp(-odds))
+
 
 def _binned(features: np.ndarray, edges: list[np.ndarray]) -> list[np.ndarray]:
     return [np.searchsorted(e, column, "right") for column, e in zip(features.T, edges, strict=True)]

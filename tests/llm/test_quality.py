@@ -69,3 +69,15 @@ def test_ids_keep_all_digits_beside_a_null(spark):
     model = quality.fit_additive_model(np.zeros((2, len(quality.FEATURES))), np.array([0.0, 1.0]))
     scored = quality.with_quality_scores(quality.document_features(docs), model)
     assert {r.doc_id for r in scored.collect()} == {9007199254740993, None}
+
+
+def test_sql_expressions_give_the_same_scores(spark):
+    """Made-up texts with every kind of character, odd white space and repeats."""
+    texts = ["Ab cd CD\ncd $9", None, "", " \n", "é É\u00a0x", "\x0b a-b [c] \\ {d}^_`|~ (e) \"f\" \x7f\x01", "x\n\nx\nX y\r\n" * 9, "0123 #%&*+/<=>@ .,;:!?'"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    features = text_features(pa.array(texts))
+    found = quality.add_features(frame).orderBy("doc_id")
+    assert np.allclose(found.toPandas()[FEATURES], features)
+    model = fit_additive_model(np.random.default_rng(1).random((900, len(FEATURES))) * 3, np.arange(900) % 7 % 2.0)
+    assert model.pairs
+    assert np.allclose([r[0] for r in found.select(model.score_column()).collect()], model.scores(features))
