application_dossiers: shuffle each table once

Symptom: Building the nested records shuffled 258 MB for 0.10 GB of tables.
Evidence: Party and opposition rows were shuffled three times, marks and classes twice: to remove repeats by several columns, then to gather lists by application.
Fix: Lists are gathered as sets by application, so repeats go before and within the one shuffle that the joins need anyway. Results are the same.
Effect: at 1 GB of input CPU 849 -> 698 s, shuffle 2.59 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 3056 -> 2196 s, shuffle 15.37 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 638 -> 235 MB; with hot keys, at 1 GB of input CPU 816 -> 629 s, shuffle 2.51 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -16,8 +16,7 @@ KEY = "application_number"
 
 def _listed(rows: DataFrame, name: str, entry: Column) -> DataFrame:
     """The distinct entries of each application in ascending order, NULL fields first."""
-    entries = rows.where(F.col(KEY).isNotNull()).select(KEY, entry.alias("entry")).distinct()
-    return entries.groupBy(KEY).agg(F.sort_array(F.collect_list("entry")).alias(name))
+    return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.sort_array(F.collect_set(entry)).alias(name))
 
 
 def application_dossiers(sources: Mapping[str, DataFrame], codes: Mapping[str, DataFrame]) -> DataFrame:
@@ -32,8 +31,8 @@ def application_dossiers(sources: Mapping[str, DataFrame], codes: Mapping[str, D
     status = lookup(status, codes["cipo_status_codes"], "cipo_status_code", "left")
     classes = lookup(sources["cipo_classification"], codes["nice_classification_codes"], "nice_classification_code", "inner")
     parties = lookup(sources["interested_party"], codes["party_type_codes"], "party_type_code", "inner")
-    parties = with_canonical_name(parties.select(KEY, "party_type_description", "party_name", "party_country_code").distinct(), "party_name", "name")
-    oppositions = sources["opposition_case"].select(KEY, "opposition_date", "contact_name_of_plaintiff", "contact_name_of_defendant").distinct()
+    parties = with_canonical_name(parties.select(KEY, "party_type_description", "party_name", "party_country_code"), "party_name", "name")
+    oppositions = sources["opposition_case"].select(KEY, "opposition_date", "contact_name_of_plaintiff", "contact_name_of_defendant")
     oppositions = with_canonical_name(oppositions, "contact_name_of_plaintiff", "plaintiff")
     oppositions = with_canonical_name(oppositions, "contact_name_of_defendant", "defendant")
     lists = {

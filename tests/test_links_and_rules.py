@@ -11,6 +11,7 @@ from conftest import bag, rows
 from test_graphs import union_find
 from test_releases import rank, records
 
+from marklake.operators.dossiers import application_dossiers
 from marklake.operators.rule_table import match_rules
 from marklake.plans import jobs
 
@@ -116,3 +117,34 @@ def test_application_dossiers(spark, odd):
         disputes = {(o["opposition_date"], names[o["contact_name_of_plaintiff"]]) for o in found["opposition_case"][number]}
         assert {tuple(o)[:2] for o in r.oppositions} == disputes
         assert [tuple(o) for o in r.oppositions] == order({tuple(o) for o in r.oppositions})
+
+
+def test_dossiers_list_repeated_rows_once(spark):
+    """Repeats lie in several partitions, and some differ only in spellings of one company."""
+    n = 600
+    copies = spark.range(3 * n, numPartitions=3).selectExpr(f"nullif(id % {n}, 0) AS application_number", f"id DIV {n} AS copy")
+    sources = {
+        "application_main": copies.selectExpr("application_number", "date'2020-01-01' AS current_status_date", "1Y AS cipo_status_code", "if(copy = 0, NULL, 'A') AS mark_verbal_element_text"),
+        "cipo_classification": copies.selectExpr("application_number", "explode(array(9Y, 3Y, 99Y, NULL)) AS nice_classification_code"),
+        "interested_party": copies.selectExpr(
+            "application_number", "2Y AS party_type_code", "explode(array('MOLSON ' || copy, 'Other', NULL)) AS party_name", "string(NULL) AS party_country_code"
+        ),
+        "opposition_case": copies.where("application_number % 2 = 0").selectExpr(
+            "application_number", "date(NULL) AS opposition_date", "'Molson ' || copy AS contact_name_of_plaintiff", "string(NULL) AS contact_name_of_defendant"
+        ),
+    }
+    codes = {
+        "cipo_status_codes": spark.sql("SELECT 1Y AS cipo_status_code, 'Filed' AS cipo_status_description"),
+        "nice_classification_codes": spark.sql("SELECT explode(map(3Y, 'Soaps', 9Y, 'Devices')) AS (nice_classification_code, nice_classification_description)"),
+        "party_type_codes": spark.sql("SELECT 2Y AS party_type_code, 'Registrant' AS party_type_description"),
+    }
+    got = {r.application_number: r for r in application_dossiers(sources, codes).collect()}
+    assert got.keys() == {None, *range(1, n)}
+    for number, r in got.items():
+        classes, parties, oppositions = ([*map(tuple, entries)] for entries in (r.classes, r.parties, r.oppositions))
+        if number is None:
+            assert r.mark_texts == classes == parties == oppositions == []
+            continue
+        assert r.mark_texts == ["A"] and classes == [(3, "Soaps"), (9, "Devices")]
+        assert parties == [("Registrant", None, None), ("Registrant", "Molson Canada", None), ("Registrant", "Other", None)]
+        assert oppositions == ([(None, "Molson Canada", None)] if number % 2 == 0 else [])

@@ -8,9 +8,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from marklake.operators import layout
+from marklake.operators import dossiers, layout
 from marklake.plans import jobs
 from marklake.schemas import APPLICATION_MAIN
+from marklake.sources.tables import Register
 
 
 def plan_of(df) -> str:
@@ -58,6 +59,14 @@ def test_names_are_canonicalised_after_aggregation(spark, sf001):
     assert "HashAggregate" in lines[python_at + 1]
 
 
+def test_dossiers_shuffle_each_list_once(spark, sf001):
+    """One shuffle for the latest status and one for each of the four lists; joins add none."""
+    reg = Register(spark, sf001)
+    plan = plan_of(dossiers.application_dossiers(reg.sources(), reg.code_tables()))
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", plan)
+    assert len(shuffles) == 5 and all(re.fullmatch(r"application_number#\d+L?", keys) for keys in shuffles)
+
+
 def test_laid_out_applications_prune_partitions(spark, odd, tmp_path):
     path = str(tmp_path / "applications")
     layout.applications_by_registration_year(spark.read.parquet(f"{odd}/application_main.parquet"), path)
