Secret scan: search texts once for long tokens, code windows in bulk

Symptom: find_secrets, which the op1 query runs on all documents, took 200 CPU seconds a GB of text, nearly all of it in Python.
Evidence: A profile shows three causes: two patterns that look back at every character of the text, arrays built one by one for each token, and steps of the network that only training needs.
Fix: Long tokens are found once, and hexadecimal strings are looked for only within them. Assignments are looked for only where one of their names occurs. Windows are coded 512 at a time, and the network takes the highest filter values directly. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 694 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5393 -> 3044 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 131 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 224 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,12 +27,15 @@ from marklake.llm.training import CHARACTERS, Adam, character_codes, joined_span
 from marklake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "model")
+NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"(?ai)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
-HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+")
+HEX = re.compile(r"[0-9a-f]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}+")
 BEFORE, INSIDE, AFTER = 24, 48, 8
 WIDTH = 5
+#: Windows that the network reads at a time.
+SLICE = 512
 
 
 class Finding(NamedTuple):
@@ -42,31 +45,50 @@ class Finding(NamedTuple):
     secret: bool
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    """Matches of the fixed patterns, by start and then kind."""
+def long_tokens(text: str) -> list[tuple[int, int]]:
+    """Where the tokens of twelve characters or more are."""
+    return [m.span() for m in CANDIDATE.finditer(text)]
+
+
+def pattern_spans(text: str, tokens: Sequence[tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """Matches of the fixed patterns, by start and then kind.
+
+    A hexadecimal string lies within one of the text's ``long_tokens``, so only these are
+    searched for it. Assignments are searched for only where one of their names occurs.
+    """
     found = []
-    if "=" in text or ":" in text:
+    lowered = text.lower() if "=" in text or ":" in text else ""
+    if any(name in lowered for name in NAMES):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    found += [("hex", *m.span()) for token in tokens for m in HEX.finditer(text, *token)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _windows(text: str, start: int, end: int) -> list[np.ndarray]:
-    """Codes of the candidate with its surroundings; a long candidate gives several windows.
+def _cut(text: str, start: int, end: int) -> Iterator[tuple[str, int]]:
+    """The candidate with its surroundings, and how many characters of it that holds.
 
-    Characters of the candidate itself are told apart from the same characters around it.
+    A long candidate gives several windows. All are filled up to one length.
     """
-    out = []
     for at in range(start, end, INSIDE):
         to = min(at + INSIDE, end)
-        codes = np.zeros(BEFORE + INSIDE + AFTER, np.int64)
-        before, after = character_codes(text[max(at - BEFORE, 0) : at]), character_codes(text[to : to + AFTER])
-        codes[BEFORE - len(before) : BEFORE] = before
-        codes[BEFORE : BEFORE + to - at] = character_codes(text[at:to]) + CHARACTERS
-        codes[BEFORE + to - at : BEFORE + to - at + len(after)] = after
-        out.append(codes)
-    return out
+        before = text[max(at - BEFORE, 0) : at].rjust(BEFORE, "\0")
+        yield (before + text[at : to + AFTER]).ljust(BEFORE + INSIDE + AFTER, "\0"), to - at
+
+
+def _codes(windows: Sequence[tuple[str, int]]) -> np.ndarray:
+    """Codes of the windows' characters, a row each.
+
+    Characters of the candidate itself are told apart from the same characters around it.
+    """
+    texts, inside = zip(*windows, strict=True)
+    codes = character_codes("".join(texts)).reshape(len(texts), -1)
+    place = np.arange(codes.shape[1]) - BEFORE
+    return codes + CHARACTERS * ((place >= 0) & (place < np.array(inside)[:, None]))
+
+
+def _windows(text: str, start: int, end: int) -> np.ndarray:
+    return _codes([*_cut(text, start, end)])
 
 
 class SecretNetwork(NamedTuple):
@@ -77,19 +99,31 @@ class SecretNetwork(NamedTuple):
     threshold: float
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        logits = [_forward(self.parameters, windows[i : i + 512])[0] for i in range(0, len(windows), 512)]
-        return sigmoid(self.slope * np.concatenate([np.empty(0), *logits]) + self.shift)
+        p, logits = self.parameters, [np.empty(0)]
+        for i in range(0, len(windows), SLICE):
+            highest = (_patches(p, windows[i : i + SLICE]) @ p["filters"]).max(axis=1)
+            logits.append(_dense_layers(p, np.maximum(highest + p["filter_bias"], 0))[0])
+        return sigmoid(self.slope * np.concatenate(logits) + self.shift)
 
 
-def _forward(p: dict[str, np.ndarray], codes: np.ndarray) -> tuple[np.ndarray, tuple]:
+def _patches(p: dict[str, np.ndarray], codes: np.ndarray) -> np.ndarray:
     embedded = p["embedding"][codes]
     places = codes.shape[1] - WIDTH + 1
-    patches = np.concatenate([embedded[:, i : i + places] for i in range(WIDTH)], axis=2)
+    return np.concatenate([embedded[:, i : i + places] for i in range(WIDTH)], axis=2)
+
+
+def _dense_layers(p: dict[str, np.ndarray], pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hidden = np.maximum(pooled @ p["dense"] + p["dense_bias"], 0)
+    return hidden @ p["out"] + p["out_bias"][0], hidden
+
+
+def _forward(p: dict[str, np.ndarray], codes: np.ndarray) -> tuple[np.ndarray, tuple]:
+    patches = _patches(p, codes)
     filtered = patches @ p["filters"] + p["filter_bias"]
     peak = filtered.argmax(axis=1)
     pooled = np.maximum(np.take_along_axis(filtered, peak[:, None], 1)[:, 0], 0)
-    hidden = np.maximum(pooled @ p["dense"] + p["dense_bias"], 0)
-    return hidden @ p["out"] + p["out_bias"][0], (patches, peak, pooled, hidden)
+    logits, hidden = _dense_layers(p, pooled)
+    return logits, (patches, peak, pooled, hidden)
 
 
 def _gradients(p: dict[str, np.ndarray], codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -205,17 +239,18 @@ def _scan(batches: Iterator[pd.DataFrame], network: SecretNetwork) -> Iterator[p
         spans, windows, owners = [], [], []
         for row, text in enumerate(batch.pop("text")):
             text = text or ""
-            base = pattern_spans(text)
+            tokens = long_tokens(text)
+            base = pattern_spans(text, tokens)
             spans.append(base)
             overlaps = overlap_test(base)
-            for m in CANDIDATE.finditer(text):
-                if not overlaps(*m.span()):
-                    for codes in _windows(text, *m.span()):
-                        windows.append(codes)
-                        owners.append((row, *m.span()))
+            for token in tokens:
+                if not overlaps(*token):
+                    for window in _cut(text, *token):
+                        windows.append(window)
+                        owners.append((row, *token))
         added: dict[int, set[tuple[str, int, int]]] = {}
-        if windows:
-            for (row, start, end), p in zip(owners, network.probabilities(np.array(windows)), strict=True):
+        for i in range(0, len(windows), SLICE):
+            for (row, start, end), p in zip(owners[i : i + SLICE], network.probabilities(_codes(windows[i : i + SLICE])), strict=True):
                 if p >= max(network.threshold, 0.5):
                     added.setdefault(row, set()).add(("model", start, end))
         every = [sorted({*base, *added.get(i, ())}, key=lambda s: (s[1], KINDS.index(s[0]))) for i, base in enumerate(spans)]
