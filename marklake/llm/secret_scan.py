Secret scan: sum the gradients of characters on flat arrays

Symptom: The op1 query trains its network once per session, which took 9 CPU seconds on Spark's driver before any text was read.
Evidence: A profile shows nearly half of that in one numpy call that adds up rows of a two-dimensional array.
Fix: The same sums, in the same order, run on flat arrays. The trained parameters are equal bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 694 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5393 -> 3044 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 131 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 224 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -137,7 +137,8 @@ def _gradients(p: dict[str, np.ndarray], codes: np.ndarray, labels: np.ndarray)
     embedding = np.zeros_like(p["embedding"])
     size = embedding.shape[1]
     for i in range(WIDTH):
-        np.add.at(embedding, codes[rows, peak + i], to_patches[:, :, i * size : (i + 1) * size])
+        cells = codes[rows, peak + i][:, :, None] * size + np.arange(size)
+        np.add.at(embedding.reshape(-1), cells.ravel(), to_patches[:, :, i * size : (i + 1) * size].ravel())  # fastest on flat arrays
     return {
         "embedding": embedding,
         "filters": np.einsum("nfp,nf->pf", best, to_pooled),
